@@ -85,12 +85,16 @@ def rejected_files(checked: DataFrame) -> DataFrame:
               .select("file_name", "_first.*", "invalid_lines")
 
 
-def publish_catalog_rows(table: DataFrame) -> DataFrame:
-    """Drink records of catalogue rows: key is the product name, null integers become 0."""
+def publish_catalog_rows(table: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Drink records of catalogue rows: key is the product name, null integers become 0.
+
+    ``keep`` names extra table columns to carry along, such as the key.
+    """
+    keep = keep or []
     zeroed = table.select(
-        "product_name", "size",
+        *keep, "product_name", "size",
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("milk", "whip", "serv_size_m_l", "calories")])
-    return zeroed.select(F.col("product_name").alias("msg_key"), drink_json().alias("msg_value"),
+    return zeroed.select(*keep, F.col("product_name").alias("msg_key"), drink_json().alias("msg_value"),
                          *S.DRINK_FIELDS)
 
 

@@ -55,19 +55,20 @@ def next_offset(spark: SparkSession, store: str, topic: str) -> int:
     return 0 if row[0] is None else int(row[0]) + 1
 
 
-def as_new_records(df: DataFrame, topic: str, key: Column, value: Column,
-                   first_offset: int, partitions: int = 1) -> DataFrame:
-    """Wrap rows as fresh records of ``topic``: time is now, offsets are unique and increasing.
-
-    Offsets start at ``first_offset`` and are unique within the append; they are
-    not dense, like offsets after compaction.  ``topic_part`` spreads keys over
-    ``partitions`` topic partitions by hash, as a keyed producer does.
+def as_new_records(df: DataFrame, topic: str, key: Column, value: Column, offset: Column,
+                   partitions: int = 1) -> DataFrame:
+    """Wrap rows as fresh records of ``topic``; their time is now.
+
+    ``offset`` must be unique per row; deriving it from a row's own identity
+    (``first_offset + id``) makes a retried append write the same records.
+    ``topic_part`` spreads keys over ``partitions`` topic partitions by hash, as
+    a keyed producer does.
     """
     part = F.lit(0) if partitions <= 1 else F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
     return df.select(
         F.lit(topic).alias("topic_name"),
         part.alias("topic_part"),
-        (F.lit(first_offset) + F.monotonically_increasing_id()).alias("msg_offset"),
+        offset.cast("long").alias("msg_offset"),
         F.current_timestamp().alias("msg_ts"),
         key.cast("string").alias("msg_key"),
         value.cast("string").alias("msg_value"),
