@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brewstream import schemas as S
 from brewstream.functions import csv_fields as C
+from brewstream.functions.evaluation import evaluate_once
 from brewstream.functions.encode import drink_json, json_with_raw_numbers
 from brewstream.functions.labels import label_position, milk_category, milk_label
 
@@ -18,8 +19,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``_fields`` (unquoted field texts) and ``field_count``."""
-    return (lines.withColumn("_fields", C.split_fields(F.col("line")))
-                 .withColumn("field_count", F.size("_fields")))
+    return evaluate_once(lines, {"_fields": C.split_fields(F.col("line"))}).withColumn("field_count", F.size("_fields"))
 
 
 def positional_fields(lines: DataFrame) -> DataFrame:

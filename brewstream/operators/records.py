@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewstream.functions import json_values as J
+from brewstream.functions.evaluation import evaluate_once
 from brewstream.schemas import DRINK_FIELDS, NUTRITION_DOUBLE_FIELDS, NUTRITION_INT_FIELDS
 
 MENU_TOPIC_CHECKS = "catalog"
@@ -35,10 +36,10 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 
 def with_parsed(df: DataFrame, value: str = "msg_value") -> DataFrame:
-    """Add ``_json`` (the parsed variant) and ``is_object``."""
+    """Add ``_json`` (the parsed variant) and ``is_object``; the value is parsed once per row."""
     parsed = J.parse_json_value(F.col(value))
-    return (df.withColumn("_json", parsed)
-              .withColumn("is_object", J.is_json_object(F.col(value), F.col("_json"))))
+    once = evaluate_once(df, {"_json": parsed})
+    return once.withColumn("is_object", J.is_json_object(F.col(value), F.col("_json")))
 
 
 def drink_columns(parsed: Column | None = None, is_object: Column | None = None) -> list[Column]:
