@@ -86,6 +86,15 @@ def join_id(product_name: Column, later_ts: Column) -> Column:
     return F.concat(product_name, F.lit("_"), F.unix_millis(later_ts).cast("string"))
 
 
+def join_id_millis(jid: Column) -> Column:
+    """The epoch milliseconds of a join id: its last ``_``-separated token as a long.
+
+    Reading the last token keeps names that contain underscores intact; an id
+    without a number reads as null.
+    """
+    return F.substring_index(jid, "_", -1).try_cast("long")
+
+
 def merged_value(drink_value: Column, nutrition_value: Column, jid: Column) -> Column:
     """Drink fields in the drink's order, then ``join_id``, then nutrition fields but
     ``product_name``; a nutrition field replaces a drink field of the same name in place.

@@ -80,3 +80,9 @@ def test_merge_gives_nutrition_precedence(spark):
     out = df.select(joins.merged_value(F.col("d"), F.col("n"), F.lit("a_1")).alias("m")).first().m
     assert json.loads(out) == {"product_name": "a", "x": 2, "join_id": "a_1", "y": 3, "n": None}
     assert list(json.loads(out)) == ["product_name", "x", "join_id", "y", "n"]
+
+
+def test_join_id_millis_reads_last_token(spark):
+    df = _one_col(spark, ["a_1772332985503", "x_y_7", "plain", "x_"])
+    got = {r.v: r.m for r in df.select("v", joins.join_id_millis(F.col("v")).alias("m")).collect()}
+    assert got == {"a_1772332985503": 1772332985503, "x_y_7": 7, "plain": None, "x_": None}
