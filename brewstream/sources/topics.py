@@ -40,18 +40,23 @@ def append_records(df: DataFrame, store: str) -> None:
     df.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("topic_name").parquet(store)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked through the cluster's Hadoop file system client."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def next_offset(spark: SparkSession, store: str, topic: str) -> int:
     """First free offset of a topic: one past its largest offset, 0 when empty or absent.
 
-    The maximum comes from the Parquet footers of one topic partition, so the
-    cost does not grow with the records in it.
+    The maximum comes from one topic partition of the store, so it does not
+    scan the other topics.
     """
-    try:
-        row = read_topics(spark, store, [topic]).agg(F.max("msg_offset")).first()
-    except Exception as err:  # the store folder does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return 0
-        raise
+    if not path_exists(spark, f"{store.rstrip('/')}/topic_name={topic}"):
+        return 0
+    row = read_topics(spark, store, [topic]).agg(F.max("msg_offset")).first()
     return 0 if row[0] is None else int(row[0]) + 1
 
 

@@ -88,3 +88,18 @@ def test_hot_key_pairs_are_exact(spark):
     pairs = joins.interval_join(joins.drink_side(drinks), joins.nutrition_side(nutrition))
     expected = sum(1 for i in range(300) for j in range(300) if abs(4 * i - (4 * j + 2)) <= 5)
     assert pairs.count() == expected
+
+
+def test_publishing_twice_appends_again(spark, tmp_path):
+    from brewstream.plans.loading import publish_table_job
+    from brewstream.sources.topics import read_topics
+    store = str(tmp_path / "topics")
+    table = _catalog(spark, ROUTING_ROWS)
+    first = publish_table_job(spark, table, store)
+    second = publish_table_job(spark, table, store)
+    records = read_topics(spark, store, [S.CATALOG_TOPIC])
+    assert (first, second) == (0, len(ROUTING_ROWS))
+    assert records.count() == 2 * len(ROUTING_ROWS)
+    assert records.select("msg_offset").distinct().count() == 2 * len(ROUTING_ROWS)
+    drinks = published_drinks(table)
+    assert drinks.count() * 2 == records.where(F.col("msg_value").isNotNull()).count()
