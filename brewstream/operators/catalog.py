@@ -67,14 +67,14 @@ def typed_rows(fields_df: DataFrame) -> DataFrame:
 def validated_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their fields, first error, and ``file_ok``: no invalid line in the file.
 
-    The per-file verdict is a partial aggregate joined back on ``file_name``;
-    adaptive execution broadcasts the verdicts when they are small and splits a
+    The per-file result is a partial aggregate joined back on ``file_name``;
+    adaptive execution broadcasts the results when they are small and splits a
     very large file's rows when they are skewed.
     """
     checked = first_error(with_fields(data_lines(lines)))
-    verdicts = (checked.groupBy("file_name")
-                       .agg(F.bool_and(F.col("reason").isNull()).alias("file_ok")))
-    return checked.join(verdicts, "file_name")
+    file_results = (checked.groupBy("file_name")
+                           .agg(F.bool_and(F.col("reason").isNull()).alias("file_ok")))
+    return checked.join(file_results, "file_name")
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:
