@@ -2,11 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from brewstream.llm.language_id import fit_languages, language_of
+from brewstream.llm.line_dedup import drop_repeated_lines
 from brewstream.llm.ngram_join import ngram_components
+from brewstream.llm.quality_classifier import fit_quality, quality_of
+from brewstream.llm.quality_rules import apply_quality_rules
+from brewstream.llm.toxicity import fit_toxicity, toxicity_of
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their distinct four-word runs."""
     return ngram_components(spark.read.parquet(f"{tables_dir}/documents.parquet"), size=4, threshold="0.85")
+
+
+def _held_out(parts: int, remainder: int) -> Column:
+    """Whether a document is kept from training: its id's checksum leaves this remainder."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("held_out", _held_out(3, 1))
+    found = language_of(documents, F.col("text"), fit_languages(documents.where("not held_out")))
+    return documents.select("doc_id", "held_out", found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat, exactly or nearly, an earlier line."""
+    return drop_repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of every document and whether it passes the quality rules.
+
+    ``base_failed`` marks documents that are too short or mostly repeat themselves.
+    """
+    judged = apply_quality_rules(spark.read.parquet(f"{tables_dir}/documents.parquet")).select("doc_id", "quality.*")
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.withColumn("base_failed", base_failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.col("kept")).alias("kept"), "n_lines", "n_stop_words", "failed")
+
+
+def _scored(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
+    return documents.select("doc_id", "held_out", score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from trusted documents among three quarters of them."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("held_out", _held_out(4, 2))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select(F.col("doc_id"), F.col("quality"))
+    training = documents.where("not held_out").select("doc_id", "text").join(
+        labels.where("quality = 1").select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
+    return _scored(documents, quality_of(documents, F.col("text"), fit_quality(training, F.col("trusted"))), 0.7)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels of four fifths of them."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("held_out", _held_out(5, 0))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
+    training = documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id")
+    return _scored(documents, toxicity_of(documents, F.col("text"), fit_toxicity(training)), 0.5)

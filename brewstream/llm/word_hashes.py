@@ -100,11 +100,11 @@ def _before(n: np.ndarray) -> np.ndarray:
     return np.cumsum(n) - n
 
 
-def word_blocks(texts: pa.Array, fold_case: bool = True, block_bytes: int = BLOCK_BYTES) -> Iterator[WordBlock]:
-    """Hash the words of every row; null rows have no words.
+def byte_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, UTF-8 bytes and row starts (with the end) of successive runs of rows.
 
-    A block holds about ``block_bytes`` of text, or one longer row, which bounds memory.
-    With ``fold_case``, A-Z hash like a-z.
+    A run holds about ``block_bytes`` of text, or one longer row, which bounds memory.
+    Null rows have no bytes.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -117,10 +117,16 @@ def word_blocks(texts: pa.Array, fold_case: bool = True, block_bytes: int = BLOC
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1)
-        yield _block(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], fold_case)
+        yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
 
+def word_blocks(texts: pa.Array, fold_case: bool = True, block_bytes: int = BLOCK_BYTES) -> Iterator[WordBlock]:
+    """Hash the words of every row; null rows have none.  With ``fold_case``, A-Z hash like a-z."""
+    for first_row, data, byte_starts in byte_blocks(texts, block_bytes):
+        yield _block(first_row, data, byte_starts, fold_case)
+
+
 def _block(first_row: int, data: np.ndarray, byte_starts: np.ndarray, fold_case: bool) -> WordBlock:
     values = _VALUES[fold_case][data]
     solid = values != 0
