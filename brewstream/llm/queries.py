@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewstream.llm.decontamination import contaminated, index_benchmark
 from brewstream.llm.language_id import fit_languages, language_of
 from brewstream.llm.line_dedup import drop_repeated_lines
 from brewstream.llm.ngram_join import ngram_components
 from brewstream.llm.quality_classifier import fit_quality, quality_of
 from brewstream.llm.quality_rules import apply_quality_rules
+from brewstream.llm.repeated_passages import repeated_passages
+from brewstream.llm.sentencepiece_codec import default_model_file, encode_documents
 from brewstream.llm.toxicity import fit_toxicity, toxicity_of
 
 
@@ -68,3 +71,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     training = documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id")
     return _scored(documents, toxicity_of(documents, F.col("text"), fit_toxicity(training)), 0.5)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or reworded."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return contaminated(documents, index_benchmark(documents, spark.read.parquet(f"{tables_dir}/benchmark.parquet")))
+
+
+def passages_in_several_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document and whether they decode to its text."""
+    return encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_model_file())

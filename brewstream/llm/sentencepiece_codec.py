@@ -30,6 +30,11 @@ PROBES = ["", " ", "a", " a", "a  b", "  two  spaces  ", "line\nfeed\ttab\r\n",
           "日本語 and 한국어", "🙂🙂 👩‍👩‍👧", "aaaaaaaaaaaaaaaa", "1234567890 3.14", "é   ​", "x" * 300, "       deep indent"]
 
 
+def default_model_file() -> str:
+    """The 32,000-piece model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Number and value of each field of a protobuf message; lengths and plain numbers are varints."""
     at = 0
