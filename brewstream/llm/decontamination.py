@@ -22,6 +22,7 @@ from brewstream.llm.word_hashes import WordBlock, word_blocks
 
 FEATURE_BITS = 18
 HALF = 16           # words; a window is two halves, and one begins at each half
+COMMON_SHARE = 0.05  # words that more windows than this hold have no weight
 PASSAGE_WORDS = 64  # longer items are cut into passages of at most this many words
 _SHIFT = np.uint64(64 - FEATURE_BITS)
 _SENTENCE = re.compile(r"(?<=[.!?:])\s+|\n+")
@@ -45,8 +46,8 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     counts = texts.mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros(1 << FEATURE_BITS)
     totals[counts["word"].to_numpy(dtype=np.int64)] = counts["n"]
-    windows = max(totals.sum() / (2 * HALF), 1)  # a word that every window holds has no weight
-    weights = np.log(np.maximum((1 + windows) / (1 + totals), 1))
+    common = max(totals.sum() / (2 * HALF) * COMMON_SHARE, 10)
+    weights = np.log(np.maximum((1 + common) / (1 + totals), 1))
     return (weights / max(weights.max(), 1e-9)).astype(np.float32)
 
 
@@ -84,9 +85,10 @@ def latent_space(spark, words: list[np.ndarray], weights: np.ndarray, rank: int,
     Each round sends the current basis to the passages' partitions and sums what they return,
     one matrix of words by rank from each of 16 partitions at most.
     """
-    vocabulary = np.unique(np.concatenate([_features(w) for w in words]))
+    words = [f[weights[f] > 0] for f in map(_features, words)]
+    vocabulary = np.unique(np.concatenate(words))
     partitions = min(16, len(words))
-    rows = spark.createDataFrame([(_features(w).tolist(),) for w in words], "words array<long>").repartition(partitions)
+    rows = spark.createDataFrame([(w.tolist(),) for w in words], "words array<long>").repartition(partitions)
 
     def multiplied(basis: np.ndarray) -> np.ndarray:
         shared = spark.sparkContext.broadcast((vocabulary, weights[vocabulary], basis))
@@ -113,12 +115,18 @@ def latent_space(spark, words: list[np.ndarray], weights: np.ndarray, rank: int,
 
 def index_benchmark(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
                     item_text_column: str = "text", rank: int = 128) -> Passages | None:
-    """Passages of all items with words, or None if there are none; weights come from the documents."""
+    """Passages of all items, or None if there is nothing to search for.
+
+    Word weights come from the documents.  A passage made only of common words can't be told
+    from ordinary text, and isn't found.
+    """
     ids, words, answers = _passages(benchmark.select(item_column, F.lower(item_text_column)).where(
         F.col(item_column).isNotNull() & F.col(item_text_column).isNotNull()))
     if not ids:
         return None
     weights = word_weights(documents.select(F.lower(text_column)))
+    if not any(weights[_features(w)].any() for w in words):
+        return None
     vocabulary, vectors = latent_space(documents.sparkSession, words, weights, rank)
     rows = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
     rows[vocabulary] = np.arange(1, len(vocabulary) + 1)
@@ -149,14 +157,29 @@ def _candidates(block: WordBlock, index: Passages, similarity: float) -> tuple[n
         return row, row, row, np.zeros(0)
     first = block.row_starts[row] + number * HALF
     features = _features(block.hashes)
-    vectors = np.add.reduceat(index.projection[index.rows[features]], first, axis=0)
-    sizes = np.add.reduceat(index.weights[features] ** 2, first)
-    more = np.flatnonzero(row[1:] == row[:-1])
-    vectors[more] += vectors[more + 1]
-    sizes[more] += sizes[more + 1]
-    cosines = vectors @ index.vectors.T / np.sqrt(np.maximum(sizes, 1e-9))[:, None]
+    known, squares = index.rows[features], index.weights[features] ** 2
+    more = row[1:] == row[:-1]
+
+    def windows(halves: np.ndarray) -> np.ndarray:
+        halves[:-1][more] += halves[1:][more]
+        return halves
+
+    # A cosine is at most the share of a window's length that lies in words of the benchmark.
+    sizes, inside = windows(np.add.reduceat(squares, first)), windows(np.add.reduceat(squares * (known > 0), first))
+    near = np.flatnonzero(inside >= similarity ** 2 * sizes)
+    ends = np.minimum(first[near] + 2 * HALF, block.row_starts[row[near] + 1])
+    lengths = ends - first[near]
+    starts = np.cumsum(lengths) - lengths
+    if not len(near):
+        return row[near], first[near], near, np.zeros(0)
+    words = known[np.repeat(first[near] - starts, lengths) + np.arange(lengths.sum())]
+    owner = np.repeat(np.arange(len(near)), lengths)[words > 0]
+    opens = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+    vectors = np.add.reduceat(index.projection[words[words > 0]], opens, axis=0)
+    near = near[owner[opens]]
+    cosines = vectors @ index.vectors.T / np.sqrt(np.maximum(sizes[near], 1e-9))[:, None]
     window, passage = np.nonzero(cosines >= similarity)
-    return row[window], first[window], passage, cosines[window, passage]
+    return row[near[window]], first[near[window]], passage, cosines[window, passage]
 
 
 def contaminated(documents: DataFrame, index: Passages | None, id_column: str = "doc_id", text_column: str = "text",

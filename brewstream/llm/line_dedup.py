@@ -10,8 +10,9 @@ by document id, then by place in the text.  The join is exact:
    and pairs must pass the length, positional and suffix filters;
 4. pairs that remain are verified on their whole sets.
 
-Under a word that many lines share, each line first meets only the earliest line there.  What
-this doesn't remove then meets all earlier lines, so variants of one line cost one pair each.
+Under a word that many lines share, each line first meets only those of the earliest document
+there.  What this doesn't remove then meets the other earlier lines, so variants of one line
+cost one pair each.
 """
 
 from __future__ import annotations
@@ -140,13 +141,14 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     first = F.min(F.struct("doc", "line", "n", "sketch", "prefix"))
     entries = stored(_signatures(texts, limit).groupBy("same").agg(first.alias("first")).select("first.*"), "line-entries")
     grams = entries.select("doc", "line", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
-    heads = (grams.groupBy("word").agg(F.min(F.struct("doc", "line", "n", "sketch", "place")).alias("head"), F.count("*").alias("lines"))
-             .where("lines > 1").select("word", "head.*"))
-    pairs = stored(_possible(heads.alias("a").join(grams.alias("b"), "word"), limit), "line-pairs")
+    least = grams.groupBy("word").agg(F.min("doc").alias("least"), F.count("*").alias("lines")).where("lines > 1")
+    shared = stored(grams.join(least.drop("lines"), "word"), "shared-words")
+    pairs = stored(_possible(shared.where("doc = least").alias("a").join(shared.alias("b"), "word"), limit), "line-pairs")
     removed = stored(_repeats(pairs, texts, limit), "repeats")
 
-    left = grams.join(removed, ["doc", "line"], "left_anti")
-    pairs = stored(_possible(grams.alias("a").join(left.alias("b"), "word"), limit).join(pairs, ["a", "b"], "left_anti"), "line-pairs")
+    left = shared.join(removed, ["doc", "line"], "left_anti")
+    rest = shared.where("doc > least").alias("a").join(left.where("doc > least").alias("b"), "word")
+    pairs = stored(_possible(rest, limit), "line-pairs")
     removed = removed.union(_repeats(pairs, texts, limit))
     kept = (entries.select("doc", "line").join(removed, ["doc", "line"], "left_anti")
             .groupBy("doc").agg(F.collect_list("line").alias("numbers")))

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from brewstream.session import work_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows written as Parquet to the shared working folder and read back.
 
     Later steps start from the files, so a lost executor costs no recomputation of what
-    came before, and a table that is used several times is computed once.
+    came before, and a table that is used several times is computed once.  The shuffle files
+    of the step go as soon as it has ended, which keeps the disk for the steps to come.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
