@@ -6,18 +6,19 @@ by document id, then by place in the text.  The join is exact:
 
 1. words are counted over the corpus and each set is ordered rare-first;
 2. lines with equal sets are one entry, held by the earliest of them;
-3. entries are joined on the first ``size - ceil(threshold * size) + 1`` words of their sets,
-   and pairs must pass the length, positional and suffix filters;
+3. entries are joined on the first words of their sets, their prefixes, and pairs must pass
+   the length, positional and suffix filters;
 4. pairs that remain are verified on their whole sets.
 
-Under a word that many lines share, each line first meets only those of the earliest document
-there.  What this doesn't remove then meets the other earlier lines, so variants of one line
-cost one pair each.
+Variants of one line would put all of their pairs into step 3.  So each set is first cut into
+``PARTS`` by hash, and an entry meets the earliest one that has an equal part.  Step 3 then
+looks for earlier lines only for what this hasn't removed, and variants cost a few pairs each.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ from brewstream.llm.storage import stored
 from brewstream.llm.word_hashes import WordBlock, mixed, word_blocks
 
 WHITE_SPACE = " \t\n\v\f\r"
+PARTS = 3   # a changed word touches two of them at most
+BLOCKS = 2  # ranges of words that are joined one after the other, which bounds the shuffled data
 
 
 def _line_sets(block: WordBlock, ranks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -63,30 +66,68 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
                 spread = mixed(tokens)
                 keep = n - -(-n * threshold.numerator // threshold.denominator) + 1
                 place = np.arange(len(tokens)) - np.repeat(heads, n)
+                parts = [np.add.reduceat(np.where(spread % np.uint64(PARTS) == k, spread, 0), heads) for k in range(PARTS)]
                 yield pa.record_batch([
                     ids.take(pa.array(row + block.first_row)), pa.array(line, pa.int32()), pa.array(n, pa.int32()),
                     pa.array(np.add.reduceat(spread, heads).view(np.int64)),
-                    pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (spread & np.uint64(63)), heads).view(np.int64)),
+                    pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), heads).view(np.int64)),
+                    pa.FixedSizeListArray.from_arrays(pa.array(np.column_stack(parts).ravel().view(np.int64)), PARTS).cast(pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(keep))), pa.int32()),
                                              pa.array(tokens[place < np.repeat(keep, n)].view(np.int64))),
-                ], names=["doc", "line", "n", "same", "sketch", "prefix"])
+                ], names=["doc", "line", "n", "same", "sketch", "parts", "prefix"])
 
-    return texts.mapInArrow(sign, "doc long, line int, n int, same long, sketch long, prefix array<long>")
+    return texts.mapInArrow(sign, "doc long, line int, n int, same long, sketch long, parts array<long>, prefix array<long>")
 
 
-def _possible(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Distinct pairs of an earlier line a and a later line b that pass all filters.
+def _needed(total: Column, threshold: Fraction) -> Column:
+    """Least overlap at which two sets with ``total`` words together reach the threshold."""
+    up, down = threshold.numerator, threshold.numerator + threshold.denominator
+    return F.floor((total * up + down - 1) / down)
+
+
+def _close(x: str, y: str, threshold: Fraction) -> Column:
+    """The length and suffix filters for two aliased entries.
 
-    Each token flips one bit of a sketch, so the bits in which two sketches differ are at
-    most the tokens that only one of the lines has.
+    Each word flips one bit of a sketch, so the bits in which two sketches differ are at most
+    the words that only one of the lines has.
     """
-    up, down = threshold.numerator, threshold.numerator + threshold.denominator
-    need = F.floor(((F.col("a.n") + F.col("b.n")) * up + down - 1) / down)
-    return (pairs.where(F.struct("a.doc", "a.line") < F.struct("b.doc", "b.line"))
-            .where(F.least("a.n", "b.n") >= need)
-            .where(F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) >= need)
-            .where(F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= F.col("a.n") + F.col("b.n") - 2 * need)
-            .select(F.struct("a.doc", "a.line").alias("a"), F.struct("b.doc", "b.line").alias("b")).distinct())
+    total = F.col(f"{x}.n") + F.col(f"{y}.n")
+    need = _needed(total, threshold)
+    apart = F.bit_count(F.col(f"{x}.sketch").bitwiseXOR(F.col(f"{y}.sketch")))
+    return (F.least(f"{x}.n", f"{y}.n") >= need) & (apart <= total - 2 * need)
+
+
+def _line(side: str) -> Column:
+    return F.struct(f"{side}.doc", f"{side}.line")
+
+
+def _pairs_by_part(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each entry with the earliest one that shares a part, if both pass the filters."""
+    parts = entries.select("doc", "line", "n", "sketch", F.explode("parts").alias("part")).where("part != 0")
+    several = parts.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1")
+    shared = stored(parts.join(several.select("part"), "part"), "shared-parts")
+    first = shared.groupBy("part").agg(F.min(F.struct("doc", "line", "n", "sketch")).alias("first")).select("part", "first.*")
+    pairs = first.alias("a").join(shared.alias("b"), "part").where((_line("a") < _line("b")) & _close("a", "b", threshold))
+    return pairs.select(_line("a").alias("a"), _line("b").alias("b")).distinct()
+
+
+def _pairs_by_word(entries: DataFrame, threshold: Fraction, block: int) -> DataFrame:
+    """Pairs of an earlier line a and a later line b, still open, that share a prefix word of this block.
+
+    The shorter set of a pair has a shorter prefix: its overlap with one of its own size or
+    more must be larger than with a smaller one.
+    """
+    words = entries.select("doc", "line", "n", "sketch", "open", F.posexplode("prefix").alias("place", "word")).where(
+        F.pmod("word", F.lit(BLOCKS)) == block)
+    short = words.where(F.col("n") - F.col("place") >= _needed(2 * F.col("n"), threshold))
+    need = _needed(F.col("s.n") + F.col("l.n"), threshold)
+    s_first = _line("s") < _line("l")
+    pairs = (short.alias("s").join(words.alias("l"), "word")
+             .where((F.col("s.n") < F.col("l.n")) | (F.col("s.n") == F.col("l.n")) & s_first)
+             .where(F.when(s_first, F.col("l.open")).otherwise(F.col("s.open")))
+             .where(F.least(F.col("s.n") - F.col("s.place"), F.col("l.n") - F.col("l.place")) >= need)
+             .where(_close("s", "l", threshold)))
+    return pairs.select(F.least(_line("s"), _line("l")).alias("a"), F.greatest(_line("s"), _line("l")).alias("b")).distinct()
 
 
 def _repeats(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -138,18 +179,13 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     """
     limit = Fraction(threshold)
     texts = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")).where("doc is not null")
-    first = F.min(F.struct("doc", "line", "n", "sketch", "prefix"))
+    first = F.min(F.struct("doc", "line", "n", "sketch", "parts", "prefix"))
     entries = stored(_signatures(texts, limit).groupBy("same").agg(first.alias("first")).select("first.*"), "line-entries")
-    grams = entries.select("doc", "line", "n", "sketch", F.posexplode("prefix").alias("place", "word"))
-    least = grams.groupBy("word").agg(F.min("doc").alias("least"), F.count("*").alias("lines")).where("lines > 1")
-    shared = stored(grams.join(least.drop("lines"), "word"), "shared-words")
-    pairs = stored(_possible(shared.where("doc = least").alias("a").join(shared.alias("b"), "word"), limit), "line-pairs")
-    removed = stored(_repeats(pairs, texts, limit), "repeats")
-
-    left = shared.join(removed, ["doc", "line"], "left_anti")
-    rest = shared.where("doc > least").alias("a").join(left.where("doc > least").alias("b"), "word")
-    pairs = stored(_possible(rest, limit), "line-pairs")
-    removed = removed.union(_repeats(pairs, texts, limit))
+    removed = stored(_repeats(stored(_pairs_by_part(entries, limit), "line-pairs"), texts, limit), "repeats")
+    marked = stored(entries.drop("parts").join(removed.withColumn("gone", F.lit(True)), ["doc", "line"], "left")
+                    .withColumn("open", F.col("gone").isNull()).drop("gone"), "open-entries")
+    blocks = [stored(_pairs_by_word(marked, limit, k), "line-pairs") for k in range(BLOCKS)]
+    removed = removed.union(_repeats(stored(reduce(DataFrame.union, blocks).distinct(), "line-pairs"), texts, limit))
     kept = (entries.select("doc", "line").join(removed, ["doc", "line"], "left_anti")
             .groupBy("doc").agg(F.collect_list("line").alias("numbers")))
     result = _cleaned(F.col(f"d.{text_column}"), F.col("k.numbers"), F.col(f"d.{id_column}"))

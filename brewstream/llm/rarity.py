@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 18
+BUCKET_BITS = 19
 BUCKETS = 1 << BUCKET_BITS
 _SHIFT = np.uint64(64 - BUCKET_BITS)
 _REST = np.uint64((1 << (64 - BUCKET_BITS)) - 1)
@@ -37,11 +37,11 @@ def rarity_order(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndar
               .toPandas())  # at most BUCKETS rows
     totals = np.zeros(BUCKETS, dtype=np.int64)
     totals[counts["bucket"].to_numpy(dtype=np.int64)] = counts["n"]
-    ranks = np.empty(BUCKETS, dtype=np.uint64)
-    ranks[np.argsort(totals, kind="stable")] = np.arange(BUCKETS, dtype=np.uint64)
+    ranks = np.empty(BUCKETS, dtype=np.uint32)
+    ranks[np.argsort(totals, kind="stable")] = np.arange(BUCKETS, dtype=np.uint32)
     return texts.sparkSession.sparkContext.broadcast(ranks)
 
 
 def rare_first(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Rename each hash, one to one, so that the numeric order of the names is rare-first."""
-    return (ranks[(hashes >> _SHIFT).astype(np.int64)] << _SHIFT) | (hashes & _REST)
+    return (ranks[(hashes >> _SHIFT).astype(np.int64)].astype(np.uint64) << _SHIFT) | (hashes & _REST)

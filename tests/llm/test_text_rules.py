@@ -38,7 +38,7 @@ def test_counts_equal_plain_python(spark):
 
 
 def test_rules_keep_prose_and_name_what_fails(spark):
-    prose = " ".join(f"The {a} of {b}." for a, b in zip(*[iter(sentence(random.Random(7), 200).split())] * 2, strict=True))
+    prose = " ".join(f"The cup{i} of guest{i}." for i in range(60))
     rows = [(1, prose), (2, "short"), (3, None), (4, "buy now $$ " * 60), (5, prose.replace(" ", " # & "))]
     got = {r.doc_id: r.quality for r in apply_quality_rules(table(spark, rows)).collect()}
     assert got[1].kept and got[1].failed == []
