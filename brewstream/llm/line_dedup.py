@@ -27,12 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewstream.llm.rarity import rare_first, rarity_order
-from brewstream.llm.storage import stored
+from brewstream.llm.storage import discard, stored
 from brewstream.llm.word_hashes import WordBlock, mixed, word_blocks
 
 WHITE_SPACE = " \t\n\v\f\r"
 PARTS = 3   # a changed word touches two of them at most
-BLOCKS = 2  # ranges of words that are joined one after the other, which bounds the shuffled data
+BLOCKS = 4  # ranges of words that are joined one after the other, which bounds the shuffled data
 
 
 def _line_sets(block: WordBlock, ranks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -52,6 +52,12 @@ def _line_sets(block: WordBlock, ranks: np.ndarray | None = None) -> tuple[np.nd
     return row[order][heads], line[order][heads], heads, np.diff(np.append(heads, len(tokens))), tokens
 
 
+def _sketches(spread: np.ndarray, heads: np.ndarray) -> list[np.ndarray]:
+    """Four times 64 bits for each set; every word flips one of them."""
+    bit, part = np.uint64(1) << (spread >> np.uint64(58)), spread >> np.uint64(40) & np.uint64(3)
+    return [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), heads) for k in range(4)]
+
+
 def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each line with words: its document, number, set size, rare-first prefix and sketches."""
     ranks = rarity_order(texts.select("text"), lambda column: (b.hashes for b in word_blocks(column)))
@@ -70,13 +76,13 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
                 yield pa.record_batch([
                     ids.take(pa.array(row + block.first_row)), pa.array(line, pa.int32()), pa.array(n, pa.int32()),
                     pa.array(np.add.reduceat(spread, heads).view(np.int64)),
-                    pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (spread >> np.uint64(58)), heads).view(np.int64)),
+                    pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in _sketches(spread, heads)], names=list("abcd")),
                     pa.FixedSizeListArray.from_arrays(pa.array(np.column_stack(parts).ravel().view(np.int64)), PARTS).cast(pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(keep))), pa.int32()),
                                              pa.array(tokens[place < np.repeat(keep, n)].view(np.int64))),
                 ], names=["doc", "line", "n", "same", "sketch", "parts", "prefix"])
 
-    return texts.mapInArrow(sign, "doc long, line int, n int, same long, sketch long, parts array<long>, prefix array<long>")
+    return texts.mapInArrow(sign, "doc long, line int, n int, same long, sketch struct<a:long,b:long,c:long,d:long>, parts array<long>, prefix array<long>")
 
 
 def _needed(total: Column, threshold: Fraction) -> Column:
@@ -93,7 +99,7 @@ def _close(x: str, y: str, threshold: Fraction) -> Column:
     """
     total = F.col(f"{x}.n") + F.col(f"{y}.n")
     need = _needed(total, threshold)
-    apart = F.bit_count(F.col(f"{x}.sketch").bitwiseXOR(F.col(f"{y}.sketch")))
+    apart = reduce(Column.__add__, [F.bit_count(F.col(f"{x}.sketch.{k}").bitwiseXOR(F.col(f"{y}.sketch.{k}"))) for k in "abcd"])
     return (F.least(f"{x}.n", f"{y}.n") >= need) & (apart <= total - 2 * need)
 
 
@@ -108,7 +114,9 @@ def _pairs_by_part(entries: DataFrame, threshold: Fraction) -> DataFrame:
     shared = stored(parts.join(several.select("part"), "part"), "shared-parts")
     first = shared.groupBy("part").agg(F.min(F.struct("doc", "line", "n", "sketch")).alias("first")).select("part", "first.*")
     pairs = first.alias("a").join(shared.alias("b"), "part").where((_line("a") < _line("b")) & _close("a", "b", threshold))
-    return pairs.select(_line("a").alias("a"), _line("b").alias("b")).distinct()
+    found = stored(pairs.select(_line("a").alias("a"), _line("b").alias("b")).distinct(), "line-pairs")
+    discard(shared)
+    return found
 
 
 def _pairs_by_word(entries: DataFrame, threshold: Fraction, block: int) -> DataFrame:
@@ -153,8 +161,10 @@ def _repeats(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFra
     side = lambda s: words.select(F.struct("doc", "line").alias(s), F.col("words").alias(f"words_{s}"))
     both = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - both
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(both * threshold.denominator >= either * threshold.numerator).select("b.*").distinct())
+    found = stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                   .where(both * threshold.denominator >= either * threshold.numerator).select("b.*").distinct(), "repeats")
+    discard(words, pairs)
+    return found
 
 
 def _without(texts: pd.Series, kept: pd.Series) -> pd.DataFrame:
@@ -181,13 +191,16 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     texts = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")).where("doc is not null")
     first = F.min(F.struct("doc", "line", "n", "sketch", "parts", "prefix"))
     entries = stored(_signatures(texts, limit).groupBy("same").agg(first.alias("first")).select("first.*"), "line-entries")
-    removed = stored(_repeats(stored(_pairs_by_part(entries, limit), "line-pairs"), texts, limit), "repeats")
+    removed = _repeats(_pairs_by_part(entries, limit), texts, limit)
     marked = stored(entries.drop("parts").join(removed.withColumn("gone", F.lit(True)), ["doc", "line"], "left")
                     .withColumn("open", F.col("gone").isNull()).drop("gone"), "open-entries")
+    discard(entries)
     blocks = [stored(_pairs_by_word(marked, limit, k), "line-pairs") for k in range(BLOCKS)]
-    removed = removed.union(_repeats(stored(reduce(DataFrame.union, blocks).distinct(), "line-pairs"), texts, limit))
-    kept = (entries.select("doc", "line").join(removed, ["doc", "line"], "left_anti")
-            .groupBy("doc").agg(F.collect_list("line").alias("numbers")))
+    pairs = stored(reduce(DataFrame.union, blocks).distinct(), "line-pairs")
+    removed = removed.union(_repeats(pairs, texts, limit))
+    kept = stored(marked.select("doc", "line").join(removed, ["doc", "line"], "left_anti")
+                  .groupBy("doc").agg(F.collect_list("line").alias("numbers")), "kept-lines")
+    discard(marked, *blocks)
     result = _cleaned(F.col(f"d.{text_column}"), F.col("k.numbers"), F.col(f"d.{id_column}"))
     columns = [F.col(f"d.`{c}`") for c in documents.columns]
     joined = (documents.alias("d").join(kept.alias("k"), F.col(f"d.{id_column}").cast("long") == F.col("k.doc"), "left")
