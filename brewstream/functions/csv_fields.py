@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from brewstream.schemas import CATALOG_FIELDS, DECIMAL_FIELDS, INT_FIELDS
 
 # One field after a leading comma: a quoted field that ends at a comma or the
-# line end, or else a run of non-comma characters.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# line end, or else a run of non-comma characters.  The possessive quantifiers keep
+# the matcher's stack flat, however long the field is.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
+_QUOTED = r'^"(?:[^"]++|"")*+"$'
 # Integer field: optionally signed digits, no spaces; range is checked by the cast.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Decimal field: a decimal number with optional exponent, spaces around allowed.

@@ -18,19 +18,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-# JSON insignificant whitespace around the top-level object.
-_OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_OBJECT_START = r"^[ \t\n\r]*\{"
+_END = "end of value"
 
 
 def parse_json_value(value: Column) -> Column:
-    """The value as a variant, or null when it is not valid JSON text."""
-    return F.try_parse_json(value)
+    """The value as a variant, or null when it is not valid JSON text.
+
+    The parser ignores what follows a complete value, so the text is parsed as the first
+    element of an array that a marker must close.
+    """
+    closed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(closed, "$[1]", "string") == _END, F.try_variant_get(closed, "$[0]", "variant"))
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when the text is a JSON object at top level; never null."""
-    return F.coalesce(value.rlike(_OBJECT_TEXT) & parsed.isNotNull(), F.lit(False))
+    return F.coalesce(value.rlike(_OBJECT_START) & parsed.isNotNull(), F.lit(False))
 
 
 def field(parsed: Column, name: str) -> Column:

@@ -99,6 +99,6 @@ ROUTE_FEED_PREFIX = ("Тема: ", ", Ключ: ", ", Значення: ")  # to
 RECORD_FEED_PREFIX = ("Topic: ", ", Key: ", ", Value: ")
 # Labels of the running-total reader, one per total topic (Ukrainian).
 TOTAL_FEED_LABELS = {
-    HIGH_CALORIE_COUNT_TOPIC: "Кількість напоїв з калоріями > 200: ",
-    NO_MILK_SUM_TOPIC: "Загальна кількість калорій у напоях без молока: ",
+    HIGH_CALORIE_COUNT_TOPIC: "Напоїв понад 200 ккал: ",
+    NO_MILK_SUM_TOPIC: "Сума ккал без молока: ",
 }

@@ -18,6 +18,7 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # of repeated names in a JSON value, the last counts
 }
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brewstream.sources.topics import path_exists
+
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                     trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -44,9 +46,15 @@ def start_update_sink(df: DataFrame, path: str, checkpoint: str, transform=None,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """All updates written by ``start_update_sink``, with their ``batch_id``."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_changelog(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """All updates written by ``start_update_sink``, with their ``batch_id``.
+
+    ``columns`` is the schema of the updates; a job that has written none has an empty changelog.
+    """
+    schema = f"{columns}, batch_id int"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def latest_updates(changelog: DataFrame, key_cols: list[str]) -> DataFrame:
