@@ -43,7 +43,7 @@ def word_weights(texts: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.record_batch([pa.array(seen, pa.int32()), pa.array(totals[seen])], names=["word", "n"])
 
-    counts = texts.mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts.mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     totals = np.zeros(1 << FEATURE_BITS)
     totals[counts["word"].to_numpy(dtype=np.int64)] = counts["n"]
     common = max(totals.sum() / (2 * HALF) * COMMON_SHARE, 10)

@@ -89,7 +89,7 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: s
             yield pa.record_batch([pa.array([lang] * len(cells), pa.string()), pa.array(cells, pa.int32()),
                                    pa.array(table.ravel()[cells], pa.int64())], names=["lang", "cell", "n"])
 
-    counts = rows.mapInArrow(count, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = rows.mapInArrow(count, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     documents = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(documents)
     table = np.zeros((len(SIZES), len(languages), BUCKETS + 1), dtype=np.float64)

@@ -126,7 +126,7 @@ def fit_quality(documents: DataFrame, trusted: Column, text_column: str = "text"
                                   names=["id", "good", *FIGURES])
 
     schema = "id long, good boolean, " + ", ".join(f"{name} double" for name in FIGURES)
-    sample = rows.mapInArrow(measure, schema).toPandas().sort_values("id")
+    sample = rows.mapInArrow(measure, schema).toArrow().to_pandas().sort_values("id")
     good, table = sample["good"].to_numpy(dtype=bool), sample[list(FIGURES)].to_numpy()
     if not good.any() or good.all():
         return QualityModel(np.zeros((len(FIGURES), BINS - 1)), np.zeros((len(FIGURES), BINS)), 0.0, 0.5)

@@ -34,7 +34,7 @@ def rarity_order(texts: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndar
         yield pa.record_batch([pa.array(seen, pa.int32()), pa.array(totals[seen], pa.int64())], names=["bucket", "n"])
 
     counts = (texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-              .toPandas())  # at most BUCKETS rows
+              .toArrow().to_pandas())  # at most BUCKETS rows
     totals = np.zeros(BUCKETS, dtype=np.int64)
     totals[counts["bucket"].to_numpy(dtype=np.int64)] = counts["n"]
     ranks = np.empty(BUCKETS, dtype=np.uint32)

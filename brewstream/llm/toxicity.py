@@ -82,7 +82,7 @@ def fit_toxicity(labelled: DataFrame, id_column: str = "doc_id", text_column: st
             yield pa.record_batch([batch.column("id"), batch.column("label"), pa.array(found, pa.list_(pa.int32()))],
                                   names=["id", "label", "features"])
 
-    sample = rows.mapInArrow(extract, "id long, label int, features array<int>").toPandas().sort_values("id")
+    sample = rows.mapInArrow(extract, "id long, label int, features array<int>").toArrow().to_pandas().sort_values("id")
     return ftrl(list(sample["features"]), sample["label"].to_numpy())
 
 
