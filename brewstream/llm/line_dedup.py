@@ -10,9 +10,10 @@ by document id, then by place in the text.  The join is exact:
    the length, positional and suffix filters;
 4. pairs that remain are verified on their whole sets.
 
-Variants of one line would put all of their pairs into step 3.  So each set is first cut into
-``PARTS`` by hash, and an entry meets the earliest one that has an equal part.  Step 3 then
-looks for earlier lines only for what this hasn't removed, and variants cost a few pairs each.
+Variants of one line would put all of their pairs into step 3.  So each set first gets
+``SAMPLES`` keys, each of two words that its hashes pick, and an entry meets the earliest one
+with an equal key.  Similar sets pick the same words more often than not.  Step 3 then looks
+for earlier lines only for what this hasn't removed, and variants cost a few pairs each.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from brewstream.llm.storage import discard, stored
 from brewstream.llm.word_hashes import WordBlock, mixed, word_blocks
 
 WHITE_SPACE = " \t\n\v\f\r"
-PARTS = 3   # a changed word touches two of them at most
-BLOCKS = 4  # ranges of words that are joined one after the other, which bounds the shuffled data
+SAMPLES = 3
+BLOCKS = 4   # ranges of words that are joined one after the other, which bounds the shuffled data
 
 
 def _line_sets(block: WordBlock, ranks: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -58,6 +59,13 @@ def _sketches(spread: np.ndarray, heads: np.ndarray) -> list[np.ndarray]:
     return [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), heads) for k in range(4)]
 
 
+def _sampled(spread: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Keys of each set, a row each: two words with the least value under two more hashes."""
+    steps = mixed(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+    least = [np.minimum.reduceat(spread * step, heads) for step in steps]
+    return np.column_stack([mixed(a) + b for a, b in zip(least[::2], least[1::2], strict=True)])
+
+
 def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """One row for each line with words: its document, number, set size, rare-first prefix and sketches."""
     ranks = rarity_order(texts.select("text"), lambda column: (b.hashes for b in word_blocks(column)))
@@ -72,17 +80,16 @@ def _signatures(texts: DataFrame, threshold: Fraction) -> DataFrame:
                 spread = mixed(tokens)
                 keep = n - -(-n * threshold.numerator // threshold.denominator) + 1
                 place = np.arange(len(tokens)) - np.repeat(heads, n)
-                parts = [np.add.reduceat(np.where(spread % np.uint64(PARTS) == k, spread, 0), heads) for k in range(PARTS)]
                 yield pa.record_batch([
                     ids.take(pa.array(row + block.first_row)), pa.array(line, pa.int32()), pa.array(n, pa.int32()),
                     pa.array(np.add.reduceat(spread, heads).view(np.int64)),
                     pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in _sketches(spread, heads)], names=list("abcd")),
-                    pa.FixedSizeListArray.from_arrays(pa.array(np.column_stack(parts).ravel().view(np.int64)), PARTS).cast(pa.list_(pa.int64())),
+                    pa.FixedSizeListArray.from_arrays(pa.array(_sampled(spread, heads).ravel().view(np.int64)), SAMPLES).cast(pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(keep))), pa.int32()),
                                              pa.array(tokens[place < np.repeat(keep, n)].view(np.int64))),
-                ], names=["doc", "line", "n", "same", "sketch", "parts", "prefix"])
+                ], names=["doc", "line", "n", "same", "sketch", "samples", "prefix"])
 
-    return texts.mapInArrow(sign, "doc long, line int, n int, same long, sketch struct<a:long,b:long,c:long,d:long>, parts array<long>, prefix array<long>")
+    return texts.mapInArrow(sign, "doc long, line int, n int, same long, sketch struct<a:long,b:long,c:long,d:long>, samples array<long>, prefix array<long>")
 
 
 def _needed(total: Column, threshold: Fraction) -> Column:
@@ -107,13 +114,18 @@ def _line(side: str) -> Column:
     return F.struct(f"{side}.doc", f"{side}.line")
 
 
-def _pairs_by_part(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each entry with the earliest one that shares a part, if both pass the filters."""
-    parts = entries.select("doc", "line", "n", "sketch", F.explode("parts").alias("part")).where("part != 0")
-    several = parts.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1")
-    shared = stored(parts.join(several.select("part"), "part"), "shared-parts")
-    first = shared.groupBy("part").agg(F.min(F.struct("doc", "line", "n", "sketch")).alias("first")).select("part", "first.*")
-    pairs = first.alias("a").join(shared.alias("b"), "part").where((_line("a") < _line("b")) & _close("a", "b", threshold))
+def _with_partners(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Entries large enough to be similar to a set of other words: one more word must not part them."""
+    return entries.where(F.col("n") * threshold.denominator >= (F.col("n") + 1) * threshold.numerator)
+
+
+def _pairs_by_sample(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each entry with the earliest one that has an equal key, if both pass the filters."""
+    keys = _with_partners(entries, threshold).select("doc", "line", "n", "sketch", F.explode("samples").alias("key"))
+    several = keys.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
+    shared = stored(keys.join(several.select("key"), "key"), "shared-keys")
+    first = shared.groupBy("key").agg(F.min(F.struct("doc", "line", "n", "sketch")).alias("first")).select("key", "first.*")
+    pairs = first.alias("a").join(shared.alias("b"), "key").where((_line("a") < _line("b")) & _close("a", "b", threshold))
     found = stored(pairs.select(_line("a").alias("a"), _line("b").alias("b")).distinct(), "line-pairs")
     discard(shared)
     return found
@@ -125,7 +137,7 @@ def _pairs_by_word(entries: DataFrame, threshold: Fraction, block: int) -> DataF
     The shorter set of a pair has a shorter prefix: its overlap with one of its own size or
     more must be larger than with a smaller one.
     """
-    words = entries.select("doc", "line", "n", "sketch", "open", F.posexplode("prefix").alias("place", "word")).where(
+    words = _with_partners(entries, threshold).select("doc", "line", "n", "sketch", "open", F.posexplode("prefix").alias("place", "word")).where(
         F.pmod("word", F.lit(BLOCKS)) == block)
     short = words.where(F.col("n") - F.col("place") >= _needed(2 * F.col("n"), threshold))
     need = _needed(F.col("s.n") + F.col("l.n"), threshold)
@@ -189,10 +201,10 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     """
     limit = Fraction(threshold)
     texts = documents.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")).where("doc is not null")
-    first = F.min(F.struct("doc", "line", "n", "sketch", "parts", "prefix"))
+    first = F.min(F.struct("doc", "line", "n", "sketch", "samples", "prefix"))
     entries = stored(_signatures(texts, limit).groupBy("same").agg(first.alias("first")).select("first.*"), "line-entries")
-    removed = _repeats(_pairs_by_part(entries, limit), texts, limit)
-    marked = stored(entries.drop("parts").join(removed.withColumn("gone", F.lit(True)), ["doc", "line"], "left")
+    removed = _repeats(_pairs_by_sample(entries, limit), texts, limit)
+    marked = stored(entries.drop("samples").join(removed.withColumn("gone", F.lit(True)), ["doc", "line"], "left")
                     .withColumn("open", F.col("gone").isNull()).drop("gone"), "open-entries")
     discard(entries)
     blocks = [stored(_pairs_by_word(marked, limit, k), "line-pairs") for k in range(BLOCKS)]
