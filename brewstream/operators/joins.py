@@ -13,7 +13,7 @@ stream-stream join, where the time-range condition lets Spark expire state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewstream import schemas as S
@@ -137,3 +137,41 @@ def pairs_per_key(pairs: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("pair_count"),
                       F.count_distinct("drink_part", "drink_offset").alias("drink_count"),
                       F.count_distinct("nutrition_part", "nutrition_offset").alias("nutrition_count")))
+
+
+def unmatched(drinks: DataFrame, nutrition: DataFrame, window_ms: int = S.JOIN_WINDOW_MS) -> DataFrame:
+    """Readable records of either topic that the interval join leaves without a partner, and why.
+
+    ``reason`` is ``null_key``, ``no_such_key`` (the other topic has no record with the key) or
+    ``outside_window``, which comes with the distance to the nearest record of that key.  The
+    nearest record is looked for within the hour, then in a summary of the key's other hours,
+    so that a hot key is spread over as many tasks as it has hours.
+    """
+    columns = ["topic_name", *S.RECORD_ID, "msg_key", "msg_ts"]
+    both = (drinks.select(*columns, F.lit("drink").alias("side"))
+                  .unionByName(nutrition.select(*columns, F.lit("nutrition").alias("side"))).distinct()
+                  .withColumn("at", F.unix_micros("msg_ts")).withColumn("hour", F.date_trunc("hour", "msg_ts")))
+    sides = ("drink", "nutrition")
+    time_of = {s: F.when(F.col("side") == s, F.col("at")) for s in sides}
+    hours = both.groupBy("msg_key", "hour").agg(*[F.min(time_of[s]).alias(f"first_{s}") for s in sides],
+                                                *[F.max(time_of[s]).alias(f"last_{s}") for s in sides])
+    per_key = Window.partitionBy("msg_key")
+    earlier = per_key.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    later = per_key.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("msg_key", "hour", *[F.max(f"last_{s}").over(earlier).alias(f"before_{s}") for s in sides],
+                         *[F.min(f"first_{s}").over(later).alias(f"after_{s}") for s in sides])
+    per_hour = Window.partitionBy("msg_key", "hour")
+    up, down = per_hour.orderBy("at"), per_hour.orderBy(F.desc("at"))  # both frames include records of the same time
+
+    def gap(other: str) -> Column:
+        before = F.greatest(F.max(time_of[other]).over(up), F.col(f"before_{other}"))
+        after = F.least(F.min(time_of[other]).over(down), F.col(f"after_{other}"))
+        return F.least(F.col("at") - before, after - F.col("at"))
+
+    nearest = F.when(F.col("side") == "drink", gap("nutrition")).otherwise(gap("drink"))
+    reason = (F.when(F.col("msg_key").isNull(), "null_key").when(F.col("gap").isNull(), "no_such_key")
+               .when(F.col("gap") > window_ms * 1000, "outside_window"))
+    return (both.join(hours, ["msg_key", "hour"], "left").withColumn("gap", nearest).withColumn("reason", reason)
+                .where("reason is not null")
+                .select("topic_name", *S.RECORD_ID, "msg_key", "reason",
+                        F.when(F.col("reason") == "outside_window", F.floor(F.col("gap") / 1000)).alias("nearest_gap_ms")))

@@ -49,6 +49,9 @@ ENVELOPE_SCHEMA = T.StructType([
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 RECORD_ID = ["topic_part", "msg_offset"]
 
+# Records that a stream job has routed or quarantined; the reason is null for routed ones.
+SORTED_RECORD_SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("reason", T.StringType(), True)])
+
 CSV_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType(), True),
     T.StructField("file_name", T.StringType(), True),

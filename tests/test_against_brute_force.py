@@ -2,10 +2,11 @@
 
 import json
 import os
+from datetime import timedelta
 
 import pytest
 
-from brewstream.plans import catalog_reports, enrichment, loading, routing_reports, topic_reports
+from brewstream.plans import catalog_reports, enrichment, loading, routing_reports, stream_jobs, topic_reports
 from tests import brute_force as B
 
 
@@ -100,6 +101,30 @@ def test_interval_join_and_latest(spark, tables):
         assert json.loads(row.merged_value) == B.merged(d, n, order[0])
 
 
+def test_unmatched_records(spark, tables):
+    sides = {t: [r for r in B.distinct(_t(tables, t)) if B.reject_reason(t, r) is None] for t in ("drink_topic", "nutrition_topic")}
+    expected = {}
+    for own, other in (sides.values(), reversed(sides.values())):
+        times = {}
+        for r in other:
+            times.setdefault(r["msg_key"], []).append(r["msg_ts"])
+        for r in own:
+            gap = min((abs(r["msg_ts"] - t) // timedelta(milliseconds=1) for t in times.get(r["msg_key"], [])), default=None)
+            found = ("null_key", None) if r["msg_key"] is None else ("no_such_key", None) if gap is None else ("outside_window", gap)
+            if found[1] is None or gap > 300_000:
+                expected[(r["topic_name"], r["topic_part"], r["msg_offset"])] = (r["msg_key"], *found)
+    rows = enrichment.unmatched_records(spark, tables).collect()
+    assert len(rows) == len(expected)
+    assert {tuple(r[:3]): tuple(r[3:]) for r in rows} == expected
+
+
+def test_stream_rejects_report(spark, tables):
+    jobs = {"menu_topic": "route_and_total", "drink_topic": "split_and_enrich", "nutrition_topic": "split_and_enrich"}
+    expected = sorted(((job, r["topic_name"], r["topic_part"], r["msg_offset"], B.reject_reason(t, r), r["msg_key"], r["msg_value"])
+                       for t, job in jobs.items() for r in B.distinct(_t(tables, t)) if B.reject_reason(t, r)), key=str)
+    assert sorted((tuple(r) for r in stream_jobs.stream_rejects_report(spark, tables).collect()), key=str) == expected
+
+
 def test_payload_field_census(spark, tables):
     expected = {}
     for t in ("menu_topic", "drink_topic", "nutrition_topic"):

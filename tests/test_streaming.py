@@ -57,3 +57,11 @@ def test_routing_restart_neither_loses_nor_repeats(spark, tmp_path):
     batches = {r.batch_id for r in routing_job.total_changelog(spark, out).collect()}
     assert batches == {0, 1}
     assert os.path.isdir(out.checkpoint("totals"))
+
+
+def test_a_run_without_rejects_reports_none(spark, tmp_path):
+    source, out = str(tmp_path / "topic"), routing_job.RoutingOutputs(str(tmp_path / "out"))
+    _write_records(spark, [("coffee_products", 0, 1, datetime(2026, 3, 1), "a", '{"milk":0,"calories":10}')], source)
+    run_to_completion(*routing_job.start(stream_topic_dump(spark, source), out))
+    assert routing_job.rejected(spark, out).count() == 0
+    assert routing_job.routed_records(spark, out).count() == 0
