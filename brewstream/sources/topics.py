@@ -3,8 +3,8 @@
 A topic store is one folder with a ``topic_name=<name>`` sub-folder per topic,
 written by Spark's own Parquet writer.  Reading one topic prunes the other
 partitions; writing several topics at once is a single job partitioned by
-``topic_name``, so one scan of the input feeds all of them.  The Kafka source
-and sink are drop-in replacements where a broker and the connector exist.
+``topic_name``, so one scan of the input feeds all of them.  Where a
+broker and the connector exist, ``sources.kafka`` maps to and from their columns.
 """
 
 from __future__ import annotations
