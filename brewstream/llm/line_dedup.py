@@ -120,29 +120,34 @@ def _with_partners(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _pairs_by_sample(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each entry with the earliest one that has an equal key, if both pass the filters."""
-    keys = _with_partners(entries, threshold).select("doc", "line", "n", "sketch", F.explode("samples").alias("key"))
-    several = keys.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1")
-    shared = stored(keys.join(several.select("key"), "key"), "shared-keys")
-    first = shared.groupBy("key").agg(F.min(F.struct("doc", "line", "n", "sketch")).alias("first")).select("key", "first.*")
-    pairs = first.alias("a").join(shared.alias("b"), "key").where((_line("a") < _line("b")) & _close("a", "b", threshold))
-    found = stored(pairs.select(_line("a").alias("a"), _line("b").alias("b")).distinct(), "line-pairs")
-    discard(shared)
+    """Each entry with the earliest one that has an equal key, if both pass the filters.
+
+    The keys are taken in turn, so that only one copy of the entries is shuffled at a time.
+    """
+
+    def meet(number: int) -> DataFrame:
+        keys = _with_partners(entries, threshold).select("doc", "line", "n", "sketch", F.col("samples")[number].alias("key"))
+        first = (keys.groupBy("key").agg(F.min(F.struct("doc", "line", "n", "sketch")).alias("first"), F.count("*").alias("lines"))
+                 .where("lines > 1").select("key", "first.*"))
+        pairs = first.alias("a").join(keys.alias("b"), "key").where((_line("a") < _line("b")) & _close("a", "b", threshold))
+        return stored(pairs.select(_line("a").alias("a"), _line("b").alias("b")), "line-pairs")
+
+    met = [meet(k) for k in range(SAMPLES)]
+    found = stored(reduce(DataFrame.union, met).distinct(), "line-pairs")
+    discard(*met)
     return found
 
 
 def _pairs_by_word(entries: DataFrame, threshold: Fraction, block: int) -> DataFrame:
     """Pairs of an earlier line a and a later line b, still open, that share a prefix word of this block.
 
-    The shorter set of a pair has a shorter prefix: its overlap with one of its own size or
-    more must be larger than with a smaller one.
+    Both sides of the join are the same rows, so that they are shuffled once.
     """
     words = _with_partners(entries, threshold).select("doc", "line", "n", "sketch", "open", F.posexplode("prefix").alias("place", "word")).where(
         F.pmod("word", F.lit(BLOCKS)) == block)
-    short = words.where(F.col("n") - F.col("place") >= _needed(2 * F.col("n"), threshold))
     need = _needed(F.col("s.n") + F.col("l.n"), threshold)
     s_first = _line("s") < _line("l")
-    pairs = (short.alias("s").join(words.alias("l"), "word")
+    pairs = (words.alias("s").join(words.alias("l"), "word")
              .where((F.col("s.n") < F.col("l.n")) | (F.col("s.n") == F.col("l.n")) & s_first)
              .where(F.when(s_first, F.col("l.open")).otherwise(F.col("s.open")))
              .where(F.least(F.col("s.n") - F.col("s.place"), F.col("l.n") - F.col("l.place")) >= need)
