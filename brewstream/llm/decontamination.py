@@ -1,8 +1,9 @@
 """Benchmark decontamination: find documents that hold benchmark items, also in other words.
 
 1. Word weights (inverse frequencies) come from the whole corpus, so common words hardly count.
-2. A distributed randomised SVD of the benchmark's TF-IDF passages gives a latent space.
-3. Every window of every document is projected into it and compared with all passages by cosine.
+2. Distributed randomised SVDs of the benchmark's TF-IDF passages give latent spaces, one for
+   every ``rank`` passages, so that each passage lies wholly in its space.
+3. Every window of every document is projected into them and compared with all passages by cosine.
 4. Pairs above ``similarity`` are checked word by word: the longest common subsequence must
    cover most of the passage, or a good part of it together with the words of its answer,
    which is taken to be the last sentence.
@@ -11,6 +12,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +26,7 @@ FEATURE_BITS = 18
 HALF = 16           # words; a window is two halves, and one begins at each half
 COMMON_SHARE = 0.05  # words that more windows than this hold have no weight
 PASSAGE_WORDS = 64  # longer items are cut into passages of at most this many words
+STEP = 1024         # windows that are projected at once, few enough for the processor's cache
 _SHIFT = np.uint64(64 - FEATURE_BITS)
 _SENTENCE = re.compile(r"(?<=[.!?:])\s+|\n+")
 
@@ -51,17 +54,25 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     return (weights / max(weights.max(), 1e-9)).astype(np.float32)
 
 
+@dataclass
+class Space:
+    """A latent space and the passages that span it."""
+
+    first: int              # passage
+    rows: np.ndarray        # row of the projection for each hashed word; 0 for those that no passage has
+    projection: np.ndarray
+    vectors: np.ndarray     # unit-length TF-IDF passages in the latent space
+
+
 @dataclass
 class Passages:
-    """Benchmark passages and the latent space that they span."""
+    """Benchmark passages and the latent spaces that they span."""
 
     items: np.ndarray
     words: list[np.ndarray]    # hashes
     answers: list[np.ndarray]  # distinct hashes of the last sentence
-    weights: np.ndarray        # of all hashed words
-    rows: np.ndarray           # row of the projection for each hashed word; 0 for those that no passage has
-    projection: np.ndarray
-    vectors: np.ndarray        # unit-length TF-IDF passages in the latent space
+    weights: np.ndarray        # of all hashed words, and 0 for no word
+    spaces: list[Space]
 
 
 def _passages(items: DataFrame) -> tuple[list[int], list[np.ndarray], list[np.ndarray]]:
@@ -127,12 +138,19 @@ def index_benchmark(documents: DataFrame, benchmark: DataFrame, text_column: str
     weights = word_weights(documents.select(F.lower(text_column)))
     if not any(weights[_features(w)].any() for w in words):
         return None
-    vocabulary, vectors = latent_space(documents.sparkSession, words, weights, rank)
-    rows = np.zeros(1 << FEATURE_BITS, dtype=np.int32)
+    spaces = []
+    for part in np.array_split(np.arange(len(words)), -(-len(words) // rank)):
+        spaces.append(_space(documents.sparkSession, int(part[0]), words[part[0]:part[-1] + 1], weights, rank))
+    return Passages(np.array(ids), words, answers, np.append(weights, np.float32(0)), spaces)
+
+
+def _space(spark, first: int, words: list[np.ndarray], weights: np.ndarray, rank: int) -> Space:
+    vocabulary, vectors = latent_space(spark, words, weights, rank)
+    rows = np.zeros((1 << FEATURE_BITS) + 1, dtype=np.int32)
     rows[vocabulary] = np.arange(1, len(vocabulary) + 1)
     projection = np.vstack([np.zeros((1, vectors.shape[1]), dtype=np.float32), vectors * weights[vocabulary][:, None]])
     units = np.array([projection[rows[_features(w)]].sum(axis=0) / max(np.linalg.norm(weights[_features(w)]), 1e-9) for w in words])
-    return Passages(np.array(ids), words, answers, weights, rows, projection, units.astype(np.float32))
+    return Space(first, rows, projection, units.astype(np.float32))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -148,38 +166,30 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - state.bit_count()
 
 
-def _candidates(block: WordBlock, index: Passages, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _candidates(block: WordBlock, index: Passages, similarity: float) -> Iterator[tuple[int, int, int, float]]:
     """Row, first word, passage and cosine of all window and passage pairs that reach ``similarity``."""
     halves = -(-block.counts // HALF)
     row = np.repeat(np.arange(block.rows), halves)
     number = np.arange(len(row)) - np.repeat(np.cumsum(halves) - halves, halves)
-    if not len(row):
-        return row, row, row, np.zeros(0)
     first = block.row_starts[row] + number * HALF
-    features = _features(block.hashes)
-    known, squares = index.rows[features], index.weights[features] ** 2
-    more = row[1:] == row[:-1]
-
-    def windows(halves: np.ndarray) -> np.ndarray:
-        halves[:-1][more] += halves[1:][more]
-        return halves
-
-    # A cosine is at most the share of a window's length that lies in words of the benchmark.
-    sizes, inside = windows(np.add.reduceat(squares, first)), windows(np.add.reduceat(squares * (known > 0), first))
-    near = np.flatnonzero(inside >= similarity ** 2 * sizes)
-    ends = np.minimum(first[near] + 2 * HALF, block.row_starts[row[near] + 1])
-    lengths = ends - first[near]
-    starts = np.cumsum(lengths) - lengths
-    if not len(near):
-        return row[near], first[near], near, np.zeros(0)
-    words = known[np.repeat(first[near] - starts, lengths) + np.arange(lengths.sum())]
-    owner = np.repeat(np.arange(len(near)), lengths)[words > 0]
-    opens = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-    vectors = np.add.reduceat(index.projection[words[words > 0]], opens, axis=0)
-    near = near[owner[opens]]
-    cosines = vectors @ index.vectors.T / np.sqrt(np.maximum(sizes[near], 1e-9))[:, None]
-    window, passage = np.nonzero(cosines >= similarity)
-    return row[near[window]], first[near[window]], passage, cosines[window, passage]
+    features = np.append(_features(block.hashes), 1 << FEATURE_BITS)  # the last stands for no word
+    for begin in range(0, len(row), STEP):
+        part = slice(begin, begin + STEP + 1)  # with the second half of the last window
+        places = first[part, None] + np.arange(HALF)
+        words = features[np.where(places < block.row_starts[row[part] + 1][:, None], places, -1)]
+        more = np.flatnonzero(row[part][1:] == row[part][:-1])
+        sizes = (index.weights[words] ** 2).sum(axis=1)
+        sizes[more] += sizes[more + 1]
+        for space in index.spaces:
+            known = space.rows[words]
+            vectors = space.projection[known[:, 0]]
+            for i in range(1, HALF):
+                vectors += space.projection[known[:, i]]
+            vectors[more] += vectors[more + 1]
+            cosines = (vectors @ space.vectors.T / np.sqrt(np.maximum(sizes, 1e-9))[:, None])[:STEP]
+            window, passage = np.nonzero(cosines >= similarity)
+            yield from zip(row[begin + window].tolist(), first[begin + window].tolist(), (space.first + passage).tolist(),
+                           cosines[window, passage].tolist(), strict=True)
 
 
 def contaminated(documents: DataFrame, index: Passages | None, id_column: str = "doc_id", text_column: str = "text",
@@ -198,15 +208,15 @@ def contaminated(documents: DataFrame, index: Passages | None, id_column: str =
         for batch in batches if index else ():
             found = []
             for block in word_blocks(batch.column("text")):
-                for row, first, passage, cosine in zip(*_candidates(block, index, similarity), strict=True):
+                for row, first, passage, cosine in _candidates(block, index, similarity):
                     words, answer = index.words[passage], index.answers[passage]
                     around = block.hashes[max(block.row_starts[row], first - len(words)):
                                           min(block.row_starts[row + 1], first + 2 * HALF + len(words))]
                     common = common_subsequence(words, around) / len(words)
                     told = np.isin(answer, around).mean() if len(answer) else 0.0
                     if common >= copied or common >= reworded and told >= answered:
-                        found.append((batch.column("id")[int(row) + block.first_row].as_py(), int(index.items[passage]),
-                                      float(cosine), float(common), float(told)))
+                        found.append((batch.column("id")[row + block.first_row].as_py(), int(index.items[passage]),
+                                      cosine, float(common), float(told)))
             if found:
                 yield pa.record_batch([pa.array(x) for x in zip(*found, strict=True)], names=["id", "item_id", "cosine", "common_share", "answer_share"])
 

@@ -94,3 +94,12 @@ def test_benchmark_items_found_also_when_reworded(spark):
     assert contaminated(documents, index_benchmark(documents, benchmark.where("false"))).count() == 0
     nothing = documents.where("false")
     assert contaminated(nothing, index_benchmark(nothing, benchmark)).count() == 0
+
+
+def test_copies_of_a_large_benchmark_are_all_found(spark):
+    rng = random.Random(4)
+    fresh = lambda n: " ".join(f"v{rng.randrange(4000)}" for _ in range(n))
+    items = [(i, fresh(rng.randrange(25, 60))) for i in range(1000)]
+    documents = table(spark, [(i, f"{fresh(50)} {text} {fresh(50)}") for i, text in items])
+    got = contaminated(documents, index_benchmark(documents, spark.createDataFrame(items, "item_id long, text string"))).collect()
+    assert {i for i, _ in items} <= {r.doc_id for r in got if r.doc_id == r.item_id and r.common_share == 1}
