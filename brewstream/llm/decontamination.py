@@ -1,6 +1,6 @@
 """Benchmark decontamination: find documents that hold benchmark items, also in other words.
 
-1. Word weights (inverse frequencies) come from the whole corpus, so common words hardly count.
+1. Word weights (inverse frequencies) come from the whole corpus, so common words count little.
 2. Distributed randomised SVDs of the benchmark's TF-IDF passages give latent spaces, one for
    every ``rank`` passages, so that each passage lies wholly in its space.
 3. Every window of every document is projected into them and compared with all passages by cosine.
@@ -24,7 +24,7 @@ from brewstream.llm.word_hashes import WordBlock, word_blocks
 
 FEATURE_BITS = 18
 HALF = 16           # words; a window is two halves, and one begins at each half
-COMMON_SHARE = 0.05  # words that more windows than this hold have no weight
+LEAST_WEIGHT = 0.3  # of any word, so that 15 common words in a row still reach a cosine of 0.25 among rare ones
 PASSAGE_WORDS = 64  # longer items are cut into passages of at most this many words
 STEP = 1024         # windows that are projected at once, few enough for the processor's cache
 _SHIFT = np.uint64(64 - FEATURE_BITS)
@@ -36,7 +36,7 @@ def _features(hashes: np.ndarray) -> np.ndarray:
 
 
 def word_weights(texts: DataFrame) -> np.ndarray:
-    """Squashed inverse frequency of each hashed word in a one-column text frame, from 0 to 1."""
+    """Squashed inverse frequency of each hashed word in a one-column text frame, from ``LEAST_WEIGHT`` to 1."""
 
     def count(batches):
         totals = np.zeros(1 << FEATURE_BITS, dtype=np.int64)
@@ -49,9 +49,9 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     counts = texts.mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     totals = np.zeros(1 << FEATURE_BITS)
     totals[counts["word"].to_numpy(dtype=np.int64)] = counts["n"]
-    common = max(totals.sum() / (2 * HALF) * COMMON_SHARE, 10)
-    weights = np.log(np.maximum((1 + common) / (1 + totals), 1))
-    return (weights / max(weights.max(), 1e-9)).astype(np.float32)
+    windows = totals.sum() / (2 * HALF)
+    weights = np.log(np.maximum((1 + windows) / (1 + totals), 1))
+    return np.maximum(weights / max(weights.max(), 1e-9), LEAST_WEIGHT).astype(np.float32)
 
 
 @dataclass
@@ -96,7 +96,7 @@ def latent_space(spark, words: list[np.ndarray], weights: np.ndarray, rank: int,
     Each round sends the current basis to the passages' partitions and sums what they return,
     one matrix of words by rank from each of 16 partitions at most.
     """
-    words = [f[weights[f] > 0] for f in map(_features, words)]
+    words = [_features(w) for w in words]
     vocabulary = np.unique(np.concatenate(words))
     partitions = min(16, len(words))
     rows = spark.createDataFrame([(w.tolist(),) for w in words], "words array<long>").repartition(partitions)
@@ -126,18 +126,12 @@ def latent_space(spark, words: list[np.ndarray], weights: np.ndarray, rank: int,
 
 def index_benchmark(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
                     item_text_column: str = "text", rank: int = 128) -> Passages | None:
-    """Passages of all items, or None if there is nothing to search for.
-
-    Word weights come from the documents.  A passage made only of common words can't be told
-    from ordinary text, and isn't found.
-    """
+    """Passages of all items with words, or None if there are none; word weights come from the documents."""
     ids, words, answers = _passages(benchmark.select(item_column, F.lower(item_text_column)).where(
         F.col(item_column).isNotNull() & F.col(item_text_column).isNotNull()))
     if not ids:
         return None
     weights = word_weights(documents.select(F.lower(text_column)))
-    if not any(weights[_features(w)].any() for w in words):
-        return None
     spaces = []
     for part in np.array_split(np.arange(len(words)), -(-len(words) // rank)):
         spaces.append(_space(documents.sparkSession, int(part[0]), words[part[0]:part[-1] + 1], weights, rank))
@@ -202,6 +196,7 @@ def contaminated(documents: DataFrame, index: Passages | None, id_column: str =
     """
     schema = "id long, item_id long, cosine double, common_share double, answer_share double"
     shared = documents.sparkSession.sparkContext.broadcast(index)
+    least = min(copied, reworded)
 
     def search(batches):
         index = shared.value
@@ -212,7 +207,11 @@ def contaminated(documents: DataFrame, index: Passages | None, id_column: str =
                     words, answer = index.words[passage], index.answers[passage]
                     around = block.hashes[max(block.row_starts[row], first - len(words)):
                                           min(block.row_starts[row + 1], first + 2 * HALF + len(words))]
+                    if sum(map(set(around.tolist()).__contains__, words.tolist())) / len(words) < least:
+                        continue  # too few words in common, in whatever order
                     common = common_subsequence(words, around) / len(words)
+                    if common < least:
+                        continue
                     told = np.isin(answer, around).mean() if len(answer) else 0.0
                     if common >= copied or common >= reworded and told >= answered:
                         found.append((batch.column("id")[row + block.first_row].as_py(), int(index.items[passage]),

@@ -103,3 +103,13 @@ def test_copies_of_a_large_benchmark_are_all_found(spark):
     documents = table(spark, [(i, f"{fresh(50)} {text} {fresh(50)}") for i, text in items])
     got = contaminated(documents, index_benchmark(documents, spark.createDataFrame(items, "item_id long, text string"))).collect()
     assert {i for i, _ in items} <= {r.doc_id for r in got if r.doc_id == r.item_id and r.common_share == 1}
+
+
+@pytest.mark.parametrize("every", [1, 3])
+def test_short_item_found_in_each_of_many_documents(spark, every):
+    rng = random.Random(5)
+    fresh = lambda n: " ".join(f"v{rng.randrange(4000)}" for _ in range(n))
+    item = fresh(16)
+    documents = table(spark, [(i, f"{fresh(40)} {item if i % every == 0 else ''} {fresh(40)}") for i in range(600)])
+    got = contaminated(documents, index_benchmark(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))).collect()
+    assert {r.doc_id for r in got} == set(range(0, 600, every))
