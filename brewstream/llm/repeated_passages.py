@@ -1,12 +1,12 @@
-"""Passages that occur in several documents, found with a sparse suffix array.
+"""Passages that occur in several documents, found by the hashes of word runs at sampled suffixes.
 
 Of the suffixes of all texts, only those that begin at a minimiser are kept: the position
 with the least hash of ``SEED`` words in some window of ``WINDOW`` positions.  The choice
 depends on content alone, so every copy of a passage keeps the same suffixes, one at least in
 its first ``WINDOW`` positions.
 
-1. Suffixes are compared by the words that a passage is sure to have after that point; those
-   without an equal neighbour in another document end here.
+1. Suffixes are grouped by the hash of the words that a passage is sure to have after that
+   point; those without an equal one in another document end here.
 2. The others are extended left and right: every run of ``least_words`` words around such a
    position is compared over the corpus.
 3. Runs that another document has too are joined into passages.
