@@ -16,16 +16,16 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from brewstream.llm.arrow_rows import read_rows, write_rows
+
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _CONTROL = re.compile(r"\\|<\||</?s>|\[/?INST\]|<</?SYS>>")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(MIDDLE)}(.*?){re.escape(END)}", re.DOTALL)
-_BATCH_CHARS = 4 << 20
 _EXAMPLES = "conv_id long, example int, offset long, text string, loss_start long, loss_end long"
 _DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
             "formatted_chars long, n_examples long")
@@ -39,26 +39,6 @@ def unescaped(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*[column.to_pylist() for column in batch.columns], strict=True)
-
-
-def _batches(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
-    """Batches of a few MB, so that a task holds little text at once."""
-    kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    fields = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(", "))])
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += 100 + sum(len(x) for x in row if isinstance(x, str))
-        if size > _BATCH_CHARS:
-            yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*held, strict=True), fields, strict=True)], schema=fields)
-            held, size = [], 0
-    if held:
-        yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*held, strict=True), fields, strict=True)], schema=fields)
-
-
 def _examples(turns: Iterable[tuple]) -> Iterator[tuple]:
     """Pieces of examples from turns that are sorted by conversation."""
     now, example, offset, parts, length = object(), 0, 0, [], 0
@@ -94,7 +74,7 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"))
     return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
             .select("conv_id", "role", "text")
-            .mapInArrow(lambda batches: _batches(_examples(_rows(batches)), _EXAMPLES), _EXAMPLES))
+            .mapInArrow(lambda batches: write_rows(_examples(read_rows(batches)), _EXAMPLES), _EXAMPLES))
 
 
 def whole_examples(examples: DataFrame) -> DataFrame:
@@ -139,4 +119,4 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     """
     return (examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")
             .select("conv_id", "offset", "text", "loss_start", "loss_end")
-            .mapInArrow(lambda batches: _batches(_digests(_rows(batches)), _DIGESTS), _DIGESTS))
+            .mapInArrow(lambda batches: write_rows(_digests(read_rows(batches)), _DIGESTS), _DIGESTS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewstream.llm.centroid_clusters import cluster_vectors
 from brewstream.llm.decontamination import contaminated, index_benchmark
 from brewstream.llm.language_id import fit_languages, language_of
 from brewstream.llm.line_dedup import drop_repeated_lines
@@ -13,6 +14,7 @@ from brewstream.llm.quality_classifier import fit_quality, quality_of
 from brewstream.llm.quality_rules import apply_quality_rules
 from brewstream.llm.repeated_passages import repeated_passages
 from brewstream.llm.sentencepiece_codec import default_model_file, encode_documents
+from brewstream.llm.simhash_groups import simhash_groups
 from brewstream.llm.toxicity import fit_toxicity, toxicity_of
 
 
@@ -87,3 +89,19 @@ def passages_in_several_documents(spark: SparkSession, tables_dir: str) -> DataF
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and whether they decode to its text."""
     return encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_model_file())
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word runs differ in at most two bits."""
+    return simhash_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), size=3)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embedding vectors, with each one's share of the summed squared distances."""
+    members, centroids = cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # one row a cluster
+    total = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",").cast("binary"), 256)
+    clusters = inertia.crossJoin(total).join(centroids.select("cluster", digest.alias("centroid_sha256")), "cluster")
+    return members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
