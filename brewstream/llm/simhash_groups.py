@@ -82,9 +82,10 @@ def near_pairs(nodes: DataFrame) -> DataFrame:
     ).selectExpr("node", "fingerprint", "other", f"bit = {HALF} AS whole",
                  f"IF(bit = {HALF}, 0L, shiftrightunsigned(half, bit) & 1L) AS value",
                  f"shiftleft(slot + 0L, 32) | IF(bit = {HALF}, half, half & ~shiftleft(1L, bit)) AS signature")
-    met = signed.groupBy("signature", "whole").agg(F.count("*").alias("n"), F.sum("value").alias("ones")).selectExpr(
+    # Few signatures meet another one.  They are written first, so that the join knows their size and sends them to the others.
+    met = stored(signed.groupBy("signature", "whole").agg(F.count("*").alias("n"), F.sum("value").alias("ones")).selectExpr(
         "signature", "IF(whole, n * (n - 1) / 2, ones * (n - ones)) AS pairs", f"n * IF(whole, {HALF * (HALF - 1) // 2}, {HALF}) AS variants",
-    ).where("pairs > 0").selectExpr("signature", "pairs > variants AS crowded")
+    ).where("pairs > 0").selectExpr("signature", "pairs > variants AS crowded"), "met-signatures")
     shared = stored(signed.join(met, "signature"), "signatures")
 
     few = shared.where("not crowded")
