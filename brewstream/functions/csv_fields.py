@@ -16,14 +16,14 @@ from brewstream.schemas import CATALOG_FIELDS, DECIMAL_FIELDS, INT_FIELDS
 # One field after a leading comma: a quoted field that ends at a comma or the
 # line end, or else a run of non-comma characters.  The possessive quantifiers keep
 # the matcher's stack flat, however long the field is.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]++|"")*+"$'
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 # Integer field: optionally signed digits, no spaces; range is checked by the cast.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal field: a decimal number with optional exponent, spaces around allowed.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # A JSON number exactly as JSON writes it.
-JSON_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def raw_fields(line: Column) -> Column:

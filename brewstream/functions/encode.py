@@ -7,7 +7,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brewstream.schemas import DRINK_FIELDS
+from brewstream.schemas import DRINK_FIELDS, NUTRITION_FIELDS
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -23,6 +23,17 @@ def drink_json(df_cols: dict[str, Column] | None = None) -> Column:
     return json_object(cols)
 
 
+def json_text(text: Column) -> Column:
+    """A text as a JSON string with its quotes."""
+    as_array = F.to_json(F.array(text))  # [<value>]
+    return as_array.substr(F.lit(2), F.length(as_array) - 2)
+
+
+def nutrition_json() -> Column:
+    """Ten-field nutrition object from columns named as the nutrition fields."""
+    return json_object({name: F.col(name) for name in NUTRITION_FIELDS})
+
+
 def json_with_raw_numbers(text_fields: dict[str, Column], number_texts: dict[str, Column],
                           order: list[str]) -> Column:
     """A JSON object whose strings are escaped by Spark and whose numbers are given as JSON text.
@@ -33,9 +44,7 @@ def json_with_raw_numbers(text_fields: dict[str, Column], number_texts: dict[str
     for i, name in enumerate(order):
         parts.append(F.lit(("{" if i == 0 else ",") + json.dumps(name) + ":"))
         if name in text_fields:
-            # A one-element JSON array is "[<value>]"; the value is its inside.
-            as_array = F.to_json(F.array(text_fields[name]))
-            parts.append(as_array.substr(F.lit(2), F.length(as_array) - 2))
+            parts.append(json_text(text_fields[name]))
         else:
             parts.append(F.coalesce(number_texts[name], F.lit("null")))
     parts.append(F.lit("}"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,3 +18,8 @@ def evaluate_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     evaluation: a filter on a generator's output cannot be pushed below it.
     """
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in cols.items()]))))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brewstream.functions.evaluation import with_value
+
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _OBJECT_START = r"^[ \t\n\r]*\{"
@@ -26,11 +28,13 @@ _END = "end of value"
 def parse_json_value(value: Column) -> Column:
     """The value as a variant, or null when it is not valid JSON text.
 
-    The parser ignores what follows a complete value, so the text is parsed as the first
-    element of an array that a marker must close.
+    The parser ignores what follows a complete value, so the text is parsed as the first of two
+    array elements, the second of which is a marker.
     """
-    closed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
-    return F.when(F.try_variant_get(closed, "$[1]", "string") == _END, F.try_variant_get(closed, "$[0]", "variant"))
+    marked = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    return with_value(marked, lambda array: F.when(
+        (F.try_variant_get(array, "$[1]", "string") == _END) & F.try_variant_get(array, "$[2]", "variant").isNull(),
+        F.try_variant_get(array, "$[0]", "variant")))
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
@@ -77,7 +81,12 @@ def double_field(parsed: Column, name: str) -> Column:
 def object_fields(value: Column) -> Column:
     """The object's top-level fields as an ordered ``map<string, variant>``.
 
-    Document order is kept, unlike a variant object whose keys are sorted.
-    Call it only on values already known to be objects.
+    Document order is kept, unlike a variant object whose keys are sorted.  Of a repeated name
+    the last value counts.  Call it only on values already known to be objects.
     """
-    return F.from_json(value, "map<string,variant>")
+    def last_of_each(fields: Column) -> Column:
+        names, entries = F.map_keys(fields), F.map_entries(fields)
+        last = F.filter(entries, lambda e, i: F.array_position(F.reverse(names), e["key"]) == F.size(names) - i)
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(F.map_from_entries(last))
+
+    return with_value(F.from_json(value, "map<string,variant>"), last_of_each)

@@ -64,25 +64,16 @@ def typed_rows(fields_df: DataFrame) -> DataFrame:
         *[C.typed_value(name, C.position(F.col("_fields"), i)).alias(name) for i, name in C.CATALOG_POSITIONS])
 
 
-def validated_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields, first error, and ``file_ok``: no invalid line in the file.
+def file_results(lines: DataFrame) -> DataFrame:
+    """What validation says about each file: its data lines, how many are invalid, and the first of them with its reason.
 
-    The per-file result is a partial aggregate joined back on ``file_name``;
-    adaptive execution broadcasts the results when they are small and splits a
-    very large file's rows when they are skewed.
+    A file with only a header has no data lines.
     """
-    checked = first_error(with_fields(data_lines(lines)))
-    file_results = (checked.groupBy("file_name")
-                           .agg(F.bool_and(F.col("reason").isNull()).alias("file_ok")))
-    return checked.join(file_results, "file_name")
-
-
-def rejected_files(checked: DataFrame) -> DataFrame:
-    """Each rejected file with its first invalid line and reason."""
-    bad = checked.where(F.col("reason").isNotNull())
-    first = F.min(F.struct("line_no", "line_id", "reason", "column_name", "field_text")).alias("_first")
-    return bad.groupBy("file_name").agg(first, F.count(F.lit(1)).alias("invalid_lines")) \
-              .select("file_name", "_first.*", "invalid_lines")
+    is_data = F.col("line_no") != 1
+    checked = first_error(with_fields(lines)).withColumn("invalid", is_data & F.col("reason").isNotNull())
+    first = F.min(F.when(F.col("invalid"), F.struct("line_no", "line_id", "reason", "column_name", "field_text"))).alias("_first")
+    return (checked.groupBy("file_name").agg(first, F.count_if(is_data).alias("data_lines"), F.count_if("invalid").alias("invalid_lines"))
+            .select("file_name", "_first.*", "data_lines", "invalid_lines"))
 
 
 def publish_catalog_rows(table: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 The join pairs records with equal keys whose times lie at most ``window``
 apart.  Joining on the key alone would compare every drink of a hot key with
 every nutrition record of it, and put the whole key in one task.  Instead both
-sides carry a time bucket one window wide: a nutrition record sits in one
-bucket, a drink is copied into its own bucket and the two neighbours, and the
+sides carry a time bucket four windows wide: a nutrition record sits in one
+bucket, a drink is copied into each that its interval touches (1.5 on average), and the
 join is on ``(key, bucket)`` followed by the exact time test.  Each pair is
 found exactly once, work grows with the pairs that exist, and a hot key is
 spread over as many tasks as it has buckets.  The same plan runs as a
@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 
 from brewstream import schemas as S
 from brewstream.functions import json_values as J
+from brewstream.functions.evaluation import with_value
 from brewstream.operators import records as R
 
+_BUCKET_WINDOWS = 4
+
 
 def _interval(window_ms: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(window_ms / 1000.0).cast("decimal(18,6)"))
 
 
 def _bucket(ts: Column, window_ms: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(window_ms * 1000)).cast("long")
+    return F.floor(F.unix_micros(ts) / F.lit(_BUCKET_WINDOWS * window_ms * 1000)).cast("long")
 
 
 def drink_side(records: DataFrame, with_value: bool = False) -> DataFrame:
@@ -61,11 +64,10 @@ def interval_join(drinks: DataFrame, nutrition: DataFrame, window_ms: int = S.JO
 
     ``drinks`` and ``nutrition`` are shaped by ``drink_side`` and ``nutrition_side``.
     """
-    d = (drinks.withColumn("_bucket", F.explode(F.array(*[_bucket(F.col("drink_ts"), window_ms) + i
-                                                            for i in (-1, 0, 1)])))
-               .withColumnRenamed("msg_key", "_dkey"))
-    n = nutrition.withColumn("_nbucket", _bucket(F.col("nutrition_ts"), window_ms))
     interval = _interval(window_ms)
+    touched = F.sequence(_bucket(F.col("drink_ts") - interval, window_ms), _bucket(F.col("drink_ts") + interval, window_ms))
+    d = drinks.withColumn("_bucket", F.explode(touched)).withColumnRenamed("msg_key", "_dkey")
+    n = nutrition.withColumn("_nbucket", _bucket(F.col("nutrition_ts"), window_ms))
     cond = ((F.col("_dkey") == F.col("msg_key")) & (F.col("_bucket") == F.col("_nbucket"))
             & (F.col("nutrition_ts") >= F.col("drink_ts") - interval)
             & (F.col("nutrition_ts") <= F.col("drink_ts") + interval))
@@ -100,14 +102,15 @@ def merged_value(drink_value: Column, nutrition_value: Column, jid: Column) -> C
     ``product_name``; a nutrition field replaces a drink field of the same name in place.
     Values are copied as they are, unknown fields included.
     """
-    d = J.object_fields(drink_value)
-    n = J.object_fields(nutrition_value)
-    base = F.transform_values(
-        F.map_filter(d, lambda k, v: k != "join_id"),
-        lambda k, v: F.when((k != "product_name") & F.map_contains_key(n, k), n[k]).otherwise(v))
-    stamp = F.when(F.map_contains_key(n, "join_id"), n["join_id"]).otherwise(jid.cast("variant"))
-    extra = F.map_filter(n, lambda k, v: (k != "product_name") & (k != "join_id") & ~F.map_contains_key(d, k))
-    return F.to_json(F.map_concat(base, F.create_map(F.lit("join_id"), stamp), extra))
+    def merged(d: Column, n: Column) -> Column:
+        base = F.transform_values(
+            F.map_filter(d, lambda k, v: k != "join_id"),
+            lambda k, v: F.when((k != "product_name") & F.map_contains_key(n, k), n[k]).otherwise(v))
+        stamp = F.when(F.map_contains_key(n, "join_id"), n["join_id"]).otherwise(jid.cast("variant"))
+        extra = F.map_filter(n, lambda k, v: (k != "product_name") & (k != "join_id") & ~F.map_contains_key(d, k))
+        return F.to_json(F.map_concat(base, F.create_map(F.lit("join_id"), stamp), extra))
+
+    return with_value(J.object_fields(drink_value), lambda d: with_value(J.object_fields(nutrition_value), lambda n: merged(d, n)))
 
 
 def merge_pairs(pairs: DataFrame) -> DataFrame:
@@ -121,17 +124,27 @@ def merge_pairs(pairs: DataFrame) -> DataFrame:
 def latest_pairs(pairs: DataFrame, group_col: str = "product_name") -> DataFrame:
     """Per ``group_col``, the pair that comes last in ``pair_order``.
 
-    A ``max`` over one struct of the order columns and the payloads: every
-    partition keeps only its own maximum per group before the shuffle, so a hot
-    product costs one row per partition, and the merge runs on winners only.
+    A ``max`` over one struct of the order columns, with the times and, where there is one, the
+    merged record: every partition keeps only its own maximum per group before the shuffle, so a
+    hot product costs one row per partition.
     """
-    order = pair_order()
-    payload = [c for c in ("msg_key", "drink_ts", "nutrition_ts", "drink_value", "nutrition_value")
-               if c in pairs.columns]
-    best = F.max(F.struct(*order, *[F.col(c) for c in payload])).alias("_best")
+    carried = [c for c in ("msg_key", "drink_ts", "nutrition_ts", "join_id", "merged_value") if c in pairs.columns]
+    best = F.max(F.struct(*pair_order(), *carried)).alias("_best")
     return pairs.groupBy(group_col).agg(best).select(group_col, "_best.*").drop("later_ts", "earlier_ts")
 
 
+def with_payloads(pairs: DataFrame, drinks: DataFrame, nutrition: DataFrame) -> DataFrame:
+    """Pairs with the JSON texts of their two records, fetched by record id.
+
+    A topic may hold a record twice, as equal rows; each pair comes back once.
+    """
+    d = drinks.select(F.col("topic_part").alias("drink_part"), F.col("msg_offset").alias("drink_offset"), F.col("msg_value").alias("drink_value"))
+    n = nutrition.select(F.col("topic_part").alias("nutrition_part"), F.col("msg_offset").alias("nutrition_offset"),
+                         F.col("msg_value").alias("nutrition_value"))
+    found = pairs.join(d, ["drink_part", "drink_offset"]).join(n, ["nutrition_part", "nutrition_offset"])
+    return found.dropDuplicates(pairs.columns)
+
+
 def pairs_per_key(pairs: DataFrame) -> DataFrame:
     return (pairs.groupBy("msg_key")
                  .agg(F.count(F.lit(1)).alias("pair_count"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from brewstream.functions import json_values as J
 from brewstream.functions.evaluation import evaluate_once
 from brewstream.schemas import DRINK_FIELDS, NUTRITION_DOUBLE_FIELDS, NUTRITION_INT_FIELDS
+from brewstream.session import KEEP_LAST_VALUE
 
 MENU_TOPIC_CHECKS = "catalog"
 DRINK_TOPIC_CHECKS = "drinks"
@@ -37,6 +38,7 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 def with_parsed(df: DataFrame, value: str = "msg_value") -> DataFrame:
     """Add ``_json`` (the parsed variant) and ``is_object``; the value is parsed once per row."""
+    df.sparkSession.conf.set(KEEP_LAST_VALUE, "true")
     parsed = J.parse_json_value(F.col(value))
     once = evaluate_once(df, {"_json": parsed})
     return once.withColumn("is_object", J.is_json_object(F.col(value), F.col("_json")))

@@ -1,8 +1,8 @@
 """Load the catalogue CSV exports into the table and publish table or CSV rows as records.
 
 Each job writes under a fresh run folder inside the shared checkpoint folder:
-``catalog`` (the table), ``topics`` (a topic store) and ``rejects`` (files or
-lines that were refused).
+``catalog`` (the table), ``topics`` (a topic store), ``file-results`` (what was
+found in each file) and ``rejects`` (lines that were refused).
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from brewstream.operators import records as R
 from brewstream.operators import routing, totals
 from brewstream.operators.numbering import with_row_numbers
 from brewstream.session import work_dir
-from brewstream.sources.catalog_table import read_catalog, replace_table
+from brewstream.sources.catalog_table import clear_table, read_catalog, replace_table
+from brewstream.sources.csv_files import read_csv_records
 from brewstream.sources.tables import read_table
 from brewstream.sources.topics import append_records, as_new_records, next_offset, read_topics
 
@@ -35,6 +36,10 @@ class RunPaths:
     def topics(self) -> str:
         return f"{self.root}/topics"
 
+    @property
+    def results(self) -> str:
+        return f"{self.root}/file-results"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"
@@ -44,27 +49,39 @@ def new_run(spark: SparkSession, name: str) -> RunPaths:
     return RunPaths(work_dir(spark, name))
 
 
-def load_catalog_rows(lines: DataFrame, rejects_path: str | None = None) -> DataFrame:
+def load_catalog_rows(lines: DataFrame, results_path: str) -> DataFrame:
     """Validate every data line, drop files with an invalid line, type and number the rest.
 
-    Ids run 1..n by file name, then line number.  The numbered rows are
-    checkpointed, so validation is complete before anything is written.
-    When ``rejects_path`` is given, each rejected file is written there with its
-    first invalid line.
+    The result of each file is written to ``results_path`` first, so that only the lines of
+    good files are read again.  Ids run 1..n by file name, then line number.  The numbered
+    rows are checkpointed, so typing is complete before the table is touched.
     """
-    checked = C.validated_lines(lines)
-    if rejects_path:
-        C.rejected_files(checked).write.mode("overwrite").parquet(rejects_path)
-    loaded = C.typed_rows(checked.where(F.col("file_ok")))
+    C.file_results(lines).write.parquet(results_path)
+    bad = lines.sparkSession.read.parquet(results_path).where("invalid_lines > 0").select("file_name")
+    loaded = C.typed_rows(C.with_fields(C.data_lines(lines).join(bad, "file_name", "left_anti")))
     return with_row_numbers(loaded, ["file_name", "line_no"]).select(*S.CATALOG_SCHEMA.fieldNames())
 
 
 def load_catalog_job(spark: SparkSession, lines: DataFrame, paths: RunPaths) -> DataFrame:
-    rows = load_catalog_rows(lines, paths.rejects)
+    rows = load_catalog_rows(lines, paths.results)
     replace_table(rows, paths.catalog)
     return read_catalog(spark, paths.catalog)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, paths: RunPaths) -> DataFrame:
+    """Replace the catalogue table with the rows of all valid CSV files of a folder; one result row a file.
+
+    A file's first record is a header, whatever it says.  ``first_bad`` is the number of its first
+    invalid data record; such a file loads nothing.
+    """
+    records = read_csv_records(spark, folder)
+    lines = records.select(F.lit(None).cast("long").alias("line_id"), "file_name", F.col("record_no").alias("line_no"), F.col("record").alias("line"))
+    load_catalog_job(spark, lines, paths)
+    return spark.read.parquet(paths.results).select(
+        "file_name", F.col("data_lines").alias("record_count"), F.col("invalid_lines").alias("bad_count"),
+        (F.col("line_no") - 1).alias("first_bad"), F.when(F.col("invalid_lines") == 0, F.col("data_lines")).otherwise(0).alias("loaded_count"))
+
+
 def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the CSV exports into a fresh catalogue table and return its rows."""
     return load_catalog_job(spark, read_table(spark, tables_dir, "menu_csv"), new_run(spark, "load-catalog"))
@@ -147,3 +164,9 @@ def catalog_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.running_totals(totals.total_contributions(drinks))
 
 
+def clear_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the catalogue's rows into a table of its own and empty it; the columns stay."""
+    paths = new_run(spark, "clear-catalog")
+    replace_table(read_table(spark, tables_dir, "drink_catalog"), paths.catalog)
+    clear_table(spark, paths.catalog)
+    return read_catalog(spark, paths.catalog)

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Of repeated names in a JSON object the last value counts; Spark refuses such objects otherwise.
+KEEP_LAST_VALUE = "spark.sql.variant.allowDuplicateKeys"
+
 # Settings the jobs are tuned for; a cluster's own defaults override none of them
 # unless the caller passes different values.
 DEFAULT_CONF = {
@@ -18,7 +21,7 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.variant.allowDuplicateKeys": "true",  # of repeated names in a JSON value, the last counts
+    KEEP_LAST_VALUE: "true",
 }
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from brewstream.schemas import CATALOG_SCHEMA
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the table's complete versions: those whose write has left its success marker."""
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of a table's complete versions: those whose write has left its success marker."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
     return sorted(int(f.getPath().getParent().getName().removeprefix("version=")) for f in found)
@@ -25,7 +25,7 @@ def replace_table(rows: DataFrame, path: str) -> None:
     They are written as a new version, which readers take up once it is complete.  A write
     that fails leaves the table as it was; earlier versions stay in their folders.
     """
-    version = max(_versions(rows.sparkSession, path), default=0) + 1
+    version = max(complete_versions(rows.sparkSession, path), default=0) + 1
     rows.select(*CATALOG_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{path}/version={version}")
 
 
@@ -36,7 +36,7 @@ def clear_table(spark: SparkSession, path: str) -> None:
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the newest complete version."""
-    versions = _versions(spark, path)
+    versions = complete_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no catalogue table at {path}")
     return spark.read.schema(CATALOG_SCHEMA).parquet(f"{path}/version={versions[-1]}")

@@ -17,3 +17,10 @@ def to_kafka(records: DataFrame) -> DataFrame:
     """Rows for the Kafka sink, which chooses partition, offset and time itself; null keys and values stay null."""
     return records.select(F.col("topic_name").alias("topic"), F.col("msg_key").cast("binary").alias("key"),
                           F.col("msg_value").cast("binary").alias("value"))
+
+
+def delivered_rows(records: DataFrame) -> DataFrame:
+    """The rows in which the Kafka source delivers these records: keys and values are UTF-8 bytes, everything else is as it is."""
+    return records.select(
+        F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"), F.col("topic_name").alias("topic"),
+        F.col("topic_part").alias("partition"), F.col("msg_offset").alias("offset"), F.col("msg_ts").alias("timestamp"))

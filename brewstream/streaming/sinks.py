@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brewstream.sources.catalog_table import complete_versions
 from brewstream.sources.topics import path_exists
 
 
@@ -63,6 +64,41 @@ def latest_updates(changelog: DataFrame, key_cols: list[str]) -> DataFrame:
     return changelog.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def compact_changelog(spark: SparkSession, path: str, columns: str, key_cols: list[str], batch_id: int) -> None:
+    """Write the table as it stood after a batch beside its changelog, for readers to start from."""
+    table_as_of(spark, path, columns, key_cols, batch_id).write.mode("overwrite").parquet(f"{path}-snapshots/version={batch_id}")
+
+
+def table_as_of(spark: SparkSession, path: str, columns: str, key_cols: list[str], batch_id: int) -> DataFrame:
+    """The last update of each key up to and with a batch.
+
+    Reads the newest complete snapshot up to then, if there is one, and only the updates after it.
+    """
+    updates = read_changelog(spark, path, columns).where(F.col("batch_id") <= batch_id)
+    snapshots = [n for n in complete_versions(spark, f"{path}-snapshots") if n <= batch_id]
+    if snapshots:
+        snapshot = spark.read.schema(updates.schema).parquet(f"{path}-snapshots/version={snapshots[-1]}")
+        updates = snapshot.unionByName(updates.where(F.col("batch_id") > snapshots[-1]))
+    return latest_updates(updates, key_cols)
+
+
+def drain_new_records(records: DataFrame, position: str) -> DataFrame:
+    """What a stream holds beyond the last drain of the same reader, with the batch that read it.
+
+    ``position`` is the reader's own folder: it keeps how far the reader has come and what it has read.
+    """
+    drained, write = [], batch_writer(f"{position}/records")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        drained.append(batch_id)
+
+    run_to_completion(records.writeStream.option("checkpointLocation", f"{position}/checkpoint").foreachBatch(keep)
+                      .trigger(availableNow=True).start())
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in records.schema)
+    return read_changelog(records.sparkSession, f"{position}/records", columns).where(F.col("batch_id").isin(drained))
+
+
 def run_to_completion(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()

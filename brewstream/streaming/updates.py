@@ -5,28 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewstream.functions import json_values as J
+from brewstream.functions.evaluation import with_value
 from brewstream.operators import joins
 
 
 def coalesced_latest(pairs: DataFrame, interval: str = "30 seconds") -> DataFrame:
     """At most one update per product per commit interval.
 
-    Pairs are grouped by product and by the interval their later record time
-    falls in; the emitted record is the latest pair of that interval, which is
-    also the table's value at the interval's end, since later intervals only
-    hold later pairs.  On a stream with a watermark on ``later_ts`` this is an
-    append-mode windowed aggregate: each (product, interval) is emitted once,
-    when the interval closes.
+    An update is a pair, and it falls in the interval of its drink record's time; the latest pair of an
+    interval is emitted.  On a stream whose drink times have a watermark this is an append-mode
+    aggregate behind the join: each product is emitted once for an interval, when that closes.
     """
-    with_time = pairs.withColumn("later_ts", F.greatest("drink_ts", "nutrition_ts"))
-    best = F.max(F.struct(*joins.pair_order(), "drink_ts", "nutrition_ts", "drink_value", "nutrition_value")).alias("_best")
-    grouped = (with_time.groupBy("product_name", F.window("later_ts", interval).alias("interval"))
-                        .agg(best))
-    latest = grouped.select("product_name", "interval", "_best.*").drop("later_ts", "earlier_ts")
-    merged = joins.merge_pairs(latest)
-    return merged.select("product_name", F.col("interval.start").alias("interval_start"),
-                         F.col("interval.end").alias("interval_end"), "join_id", "merged_value",
-                         "drink_part", "drink_offset", "nutrition_part", "nutrition_offset")
+    carried = [c for c in ("drink_ts", "nutrition_ts", "join_id", "merged_value") if c in pairs.columns]
+    best = F.max(F.struct(*joins.pair_order(), *carried)).alias("_best")
+    return (pairs.groupBy("product_name", F.window("drink_ts", interval).alias("interval")).agg(best)
+            .select("product_name", F.col("interval.start").alias("interval_start"), F.col("interval.end").alias("interval_end"), "_best.*")
+            .drop("later_ts", "earlier_ts"))
 
 
 def stamp_processing_time(pairs: DataFrame) -> DataFrame:
@@ -35,18 +30,17 @@ def stamp_processing_time(pairs: DataFrame) -> DataFrame:
 
 
 def wall_clock_latest(stamped: DataFrame) -> DataFrame:
-    """Per product, the pair with the larger processing-time stamp; a tie goes to the newer record.
+    """Per product, the merged record with the larger processing-time stamp; a tie goes to the newer record.
 
-    Newer means the larger drink, then nutrition, record id.  The join id
-    carries the stamp instead of the record time.
+    Newer means the larger drink, then nutrition, record id.
     """
-    best = F.max(F.struct("processed_ms", "drink_part", "drink_offset", "nutrition_part", "nutrition_offset",
-                          "drink_value", "nutrition_value")).alias("_best")
+    best = F.max(F.struct("processed_ms", "drink_part", "drink_offset", "nutrition_part", "nutrition_offset", "msg_value")).alias("_best")
     return stamped.groupBy("product_name").agg(best).select("product_name", "_best.*")
 
 
-def merge_wall_clock(latest: DataFrame) -> DataFrame:
-    jid = F.concat(F.col("product_name"), F.lit("_"), F.col("processed_ms").cast("string"))
-    return (latest.withColumn("join_id", jid)
-                  .withColumn("merged_value", joins.merged_value(F.col("drink_value"), F.col("nutrition_value"),
-                                                                 F.col("join_id"))))
+def with_wall_clock_id(latest: DataFrame) -> DataFrame:
+    """The record with the processing-time stamp in its join id instead of the record time."""
+    stamped = F.concat(F.col("product_name"), F.lit("_"), F.col("processed_ms").cast("string"))
+    value = with_value(J.object_fields(F.col("msg_value")), lambda fields: F.to_json(
+        F.transform_values(fields, lambda name, v: F.when(name == "join_id", F.col("join_id").cast("variant")).otherwise(v))))
+    return latest.withColumn("join_id", stamped).withColumn("merged_value", value)

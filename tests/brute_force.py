@@ -201,3 +201,47 @@ def merged(d, n, later):
         if k != "product_name":
             out[k] = v
     return out
+
+
+def first_deliveries(feed):
+    """Each record of a feed once, as it arrived first."""
+    return distinct(sorted(feed, key=lambda r: r["arrival_no"]), ("topic_name", "topic_part", "msg_offset"))
+
+
+def delivered_pairs(feed):
+    """Pairs of a feed's drink and nutrition records."""
+    side = lambda topic: [r for r in first_deliveries(feed) if r["topic_name"] == topic]
+    return pairs(side("drinks-info"), side("nutrition-info"))
+
+
+def history(feed):
+    """The latest pair of each product after every batch, as ``{(product, first batch): (last pair, next batch)}``."""
+    pair_list, rows, now = delivered_pairs(feed), {}, {}
+    for batch in sorted({r["batch_id"] for r in feed}):
+        for name, (order, d, n) in latest_per_product([p for p in pair_list if max(p[0]["batch_id"], p[1]["batch_id"]) <= batch]).items():
+            if name not in now or now[name][1] != order:
+                if name in now:
+                    rows[name, now[name][0]][-1] = batch
+                now[name] = batch, order
+                rows[name, batch] = [d, n, order[0], None]
+    return rows
+
+
+def census(feed):
+    """Records in each output topic of the stream jobs when they take a feed batch by batch."""
+    counts = dict.fromkeys(["no_milk_drinks", "coconut_milk_drinks", "other_milk_drinks", "high_calorie_count", "no_milk_calories_sum",
+                            "high-calorie-drinks", "low-calorie-drinks", "complete-drinks-info"], 0)
+    over, no_milk = set(), set()
+    for r in first_deliveries(feed):
+        obj = as_object(r["msg_value"])
+        if r["topic_name"] == "coffee_products" and reject_reason("menu_topic", r) is None:
+            milk = int_read(obj, "milk")
+            if milk == 0:
+                no_milk.add(r["batch_id"])
+            if int_read(obj, "calories") > 200:
+                over.add(r["batch_id"])
+                counts["no_milk_drinks" if milk == 0 else "coconut_milk_drinks" if milk == 5 else "other_milk_drinks"] += 1
+        if r["topic_name"] == "drinks-info" and reject_reason("drink_topic", r) is None:
+            counts["high-calorie-drinks" if int_read(obj, "calories") >= 200 else "low-calorie-drinks"] += 1
+    updates = {(max(d["batch_id"], n["batch_id"]), as_object(d["msg_value"])["product_name"]) for d, n in delivered_pairs(feed)}
+    return counts | {"high_calorie_count": len(over), "no_milk_calories_sum": len(no_milk), "complete-drinks-info": len(updates)}
