@@ -121,7 +121,7 @@ def latent_space(spark, words: list[np.ndarray], weights: np.ndarray, rank: int,
     for _ in range(rounds):
         basis = np.linalg.qr(multiplied(basis))[0]
     values, turn = np.linalg.eigh(basis.T @ multiplied(basis))
-    return vocabulary, (basis @ turn[:, np.argsort(-values)[:rank]]).astype(np.float32)
+    return vocabulary, (basis @ turn[:, np.argsort(-values)[:min(rank, len(words))]]).astype(np.float32)
 
 
 def index_benchmark(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
@@ -174,16 +174,17 @@ def _candidates(block: WordBlock, index: Passages, similarity: float) -> Iterato
         more = np.flatnonzero(row[part][1:] == row[part][:-1])
         sizes = (index.weights[words] ** 2).sum(axis=1)
         sizes[more] += sizes[more + 1]
+        lengths = np.sqrt(np.maximum(sizes, 1e-9))[:STEP]
         for space in index.spaces:
             known = space.rows[words]
             vectors = space.projection[known[:, 0]]
             for i in range(1, HALF):
                 vectors += space.projection[known[:, i]]
             vectors[more] += vectors[more + 1]
-            cosines = (vectors @ space.vectors.T / np.sqrt(np.maximum(sizes, 1e-9))[:, None])[:STEP]
-            window, passage = np.nonzero(cosines >= similarity)
+            products = (vectors @ space.vectors.T)[:STEP]
+            window, passage = np.divmod(np.flatnonzero(products >= similarity * lengths[:len(products), None]), len(space.vectors))
             yield from zip(row[begin + window].tolist(), first[begin + window].tolist(), (space.first + passage).tolist(),
-                           cosines[window, passage].tolist(), strict=True)
+                           (products[window, passage] / lengths[window]).tolist(), strict=True)
 
 
 def contaminated(documents: DataFrame, index: Passages | None, id_column: str = "doc_id", text_column: str = "text",
@@ -200,15 +201,19 @@ def contaminated(documents: DataFrame, index: Passages | None, id_column: str =
 
     def search(batches):
         index = shared.value
+        words_of = [words.tolist() for words in index.words] if index else []
         for batch in batches if index else ():
             found = []
             for block in word_blocks(batch.column("text")):
+                window, present = None, set()
                 for row, first, passage, cosine in _candidates(block, index, similarity):
+                    begin, end = block.row_starts[row], block.row_starts[row + 1]
+                    if window != first:
+                        window, present = first, set(block.hashes[max(begin, first - PASSAGE_WORDS):min(end, first + 2 * HALF + PASSAGE_WORDS)].tolist())
                     words, answer = index.words[passage], index.answers[passage]
-                    around = block.hashes[max(block.row_starts[row], first - len(words)):
-                                          min(block.row_starts[row + 1], first + 2 * HALF + len(words))]
-                    if sum(map(set(around.tolist()).__contains__, words.tolist())) / len(words) < least:
+                    if sum(map(present.__contains__, words_of[passage])) < least * len(words):
                         continue  # too few words in common, in whatever order
+                    around = block.hashes[max(begin, first - len(words)):min(end, first + 2 * HALF + len(words))]
                     common = common_subsequence(words, around) / len(words)
                     if common < least:
                         continue
