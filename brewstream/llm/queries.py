@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewstream.llm.centroid_clusters import cluster_vectors
@@ -13,10 +13,13 @@ from brewstream.llm.ngram_join import ngram_components
 from brewstream.llm.quality_classifier import fit_quality, quality_of
 from brewstream.llm.quality_rules import apply_quality_rules
 from brewstream.llm.repeated_passages import repeated_passages
+from brewstream.llm.sampling import at_most
 from brewstream.llm.sentencepiece_codec import default_model_file, encode_documents
 from brewstream.llm.simhash_groups import simhash_groups
 from brewstream.llm.toxicity import fit_toxicity, toxicity_of
 
+TRAINING_ROWS = 20_000  # of each kind, at most: what a classifier learns from
+
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their distinct four-word runs."""
@@ -58,20 +61,26 @@ def _scored(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
         "predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _training_ids(documents: DataFrame) -> DataFrame:
+    """Ids of documents to learn from.  A sample is chosen among them first, so that only its texts are fetched."""
+    return documents.where("not held_out and text is not null").select("doc_id")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from trusted documents among three quarters of them."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("held_out", _held_out(4, 2))
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select(F.col("doc_id"), F.col("quality"))
-    training = documents.where("not held_out").select("doc_id", "text").join(
-        labels.where("quality = 1").select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("labelled_good"))
+    kinds = _training_ids(documents).join(labels, "doc_id", "left").select("doc_id", F.coalesce("labelled_good", F.lit(False)).alias("trusted"))
+    training = documents.select("doc_id", "text").join(F.broadcast(at_most(kinds, TRAINING_ROWS, "doc_id", "trusted")), "doc_id")
     return _scored(documents, quality_of(documents, F.col("text"), fit_quality(training, F.col("trusted"))), 0.7)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of four fifths of them."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn("held_out", _held_out(5, 0))
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    training = documents.where("not held_out").select("doc_id", "text").join(labels, "doc_id")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
+    kinds = _training_ids(documents).join(labels, "doc_id")
+    training = documents.select("doc_id", "text").join(F.broadcast(at_most(kinds, TRAINING_ROWS, "doc_id")), "doc_id")
     return _scored(documents, toxicity_of(documents, F.col("text"), fit_toxicity(training)), 0.5)
 
 
@@ -99,9 +108,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight clusters of the embedding vectors, with each one's share of the summed squared distances."""
     members, centroids = cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
-    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # one row a cluster
-    total = inertia.agg(F.sum("cluster_inertia").alias("inertia"))
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))  # one row a cluster
     digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",").cast("binary"), 256)
-    clusters = inertia.crossJoin(total).join(centroids.select("cluster", digest.alias("centroid_sha256")), "cluster")
+    clusters = inertia.join(centroids.select("cluster", digest.alias("centroid_sha256")), "cluster")
     return members.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
