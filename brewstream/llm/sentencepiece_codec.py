@@ -23,7 +23,7 @@ SPACE = "▁"
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6  # kinds of pieces
 _UNIGRAM, _BPE = 1, 2               # kinds of models
 _PIECE_CHARS = 1 << 16
-_BATCH_CHARS = 1 << 20
+_BATCH_CHARS = 1 << 17
 
 # Texts on which spaces, bytes, control strings and repeats are easy to get wrong.
 PROBES = ["", " ", "a", " a", "a  b", "  two  spaces  ", "line\nfeed\ttab\r\n", "<s>text</s> <unk> <0x41>", "naïve Ünïcode ß",
@@ -160,7 +160,8 @@ class SentencePieceCodec:
                 ids.append(pa.array([None if t is None else x for t, x in zip(held, whole, strict=True)], pa.list_(pa.int32())))
                 exact.extend(t is None or t == b for t, b in zip(held, back, strict=True))
 
-            for text in texts.to_pylist():
+            for value in texts:
+                text = value.as_py()
                 held.append(text)
                 size += len(text or "")
                 if size > _BATCH_CHARS:
