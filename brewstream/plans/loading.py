@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from brewstream import schemas as S
 from brewstream.operators import catalog as C
 from brewstream.operators import records as R
-from brewstream.operators import routing, totals
+from brewstream.operators import joins, routing, totals
 from brewstream.operators.numbering import with_row_numbers
+from brewstream.operators.rebuild import rebuilt_products, unusable_records
+from brewstream.plans.republishing import publish_pairs_job
 from brewstream.session import work_dir
 from brewstream.sources.catalog_table import clear_table, read_catalog, replace_table
 from brewstream.sources.csv_files import read_csv_records
-from brewstream.sources.tables import read_table
+from brewstream.sources.tables import read_table, read_topic_dump
 from brewstream.sources.topics import append_records, as_new_records, next_offset, read_topics
 
 
@@ -164,6 +166,49 @@ def catalog_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.running_totals(totals.total_contributions(drinks))
 
 
+def enrich_published(spark: SparkSession, store: str) -> None:
+    """Split a store's drinks by calories, join them with its nutrition records and write each product's latest pair.
+
+    A product's merged record has the offset of its drink record.
+    """
+    drinks, nutrition = (read_topics(spark, store, [topic]) for topic in (S.DRINKS_TOPIC, S.NUTRITION_TOPIC))
+    append_records(routing.split_by_calories(R.readable_drinks(drinks)), store)
+    latest = joins.latest_pairs(joins.interval_join(joins.drink_side(drinks), joins.nutrition_side(nutrition)))
+    merged = joins.merge_pairs(joins.with_payloads(latest, drinks, nutrition))
+    append_records(as_new_records(merged, S.COMPLETE_INFO_TOPIC, F.col("product_name"), F.col("merged_value"), F.col("drink_offset")), store)
+
+
+def catalog_flow_complete_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV exports, publish each row as two records, split and join them, and report each product's complete record.
+
+    Rows are published a second apart: at one time, every row of a popular product would pair with all others of it.
+    """
+    paths = new_run(spark, "complete-info")
+    table = load_catalog_job(spark, read_table(spark, tables_dir, "menu_csv"), paths)
+    first = publish_pairs_job(table, paths.topics, pace_ms=1000)[S.DRINKS_TOPIC]
+    enrich_published(spark, paths.topics)
+    sides = {S.HIGH_CALORIE_TOPIC: "high_count", S.LOW_CALORIE_TOPIC: "low_count"}
+    counts = read_topics(spark, paths.topics, list(sides)).groupBy("msg_key").agg(
+        *[F.count_if(F.col("topic_name") == topic).alias(name) for topic, name in sides.items()])
+    complete = R.with_parsed(read_topics(spark, paths.topics, [S.COMPLETE_INFO_TOPIC])).select(
+        "msg_key", (F.col("msg_offset") - first).alias("id"), *R.drink_columns(), *R.nutrition_columns()[1:])
+    return complete.join(counts, "msg_key").select("product_name", "id", *S.CATALOG_FIELDS[1:], *sides.values())
+
+
+def rebuild_catalog_job(drinks: DataFrame, nutrition: DataFrame, paths: RunPaths) -> DataFrame:
+    """Replace the catalogue table with the products that the two topics still hold; records of no use go to the rejects."""
+    spark = drinks.sparkSession
+    unusable_records(drinks.union(nutrition)).write.parquet(paths.rejects)
+    replace_table(with_row_numbers(rebuilt_products(drinks, nutrition), ["product_name"]), paths.catalog)
+    return read_catalog(spark, paths.catalog)
+
+
+def rebuild_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restore the catalogue table from the drink and nutrition topics."""
+    return rebuild_catalog_job(read_topic_dump(spark, tables_dir, "drink_topic"), read_topic_dump(spark, tables_dir, "nutrition_topic"),
+                               new_run(spark, "rebuild-catalog"))
+
+
 def clear_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take the catalogue's rows into a table of its own and empty it; the columns stay."""
     paths = new_run(spark, "clear-catalog")

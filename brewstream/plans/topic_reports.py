@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewstream.operators import records as R
+from brewstream.operators import spellings
 from brewstream.operators.feeds import record_line
+from brewstream.schemas import CATALOG_TOPIC, DRINKS_TOPIC, NUTRITION_TOPIC
 from brewstream.sources.tables import read_topic_dump
 
 TOPIC_TABLES = ["menu_topic", "drink_topic", "nutrition_topic"]
@@ -83,6 +85,12 @@ def raw_input_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                    F.col("msg_value")).alias("line"))
 
 
+def key_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record keys that name one product in different spellings, which the exact-key join keeps apart."""
+    columns = {CATALOG_TOPIC: "menu_count", DRINKS_TOPIC: "drink_count", NUTRITION_TOPIC: "nutrition_count"}
+    return spellings.key_spellings(all_topics(spark, tables_dir), columns)
+
+
 # Oracle SQL (DuckDB) over the tables registered as views under their names.
 TOPIC_COUNT_SQL = """
 SELECT topic_name, COUNT(DISTINCT (topic_part, msg_offset))::BIGINT AS record_count
