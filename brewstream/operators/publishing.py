@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewstream import schemas as S
-from brewstream.functions import json_values as J
+from brewstream.functions.evaluation import evaluate_once
 from brewstream.operators.catalog import publish_catalog_rows
 from brewstream.operators.records import with_parsed
 
 _NUMBERS = [name for name in S.DRINK_FIELDS if name not in S.TEXT_FIELDS]
-
-
-def _whole_number(name: str) -> Column:
-    """A field that holds a JSON number without a fraction, as an integer; null otherwise."""
-    number = J.double_field(F.col("_json"), name)
-    return F.when(number == F.floor(number), number.try_cast("int"))
+# The type of a value with a drink's six fields and no others; a type names its fields in alphabetical order.
+_DRINK_TYPE = "OBJECT<" + ", ".join(
+    f"{name}: " + ("(STRING|VOID)" if name in S.TEXT_FIELDS else r"(BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))") for name in sorted(S.DRINK_FIELDS)) + ">"
 
 
 def held_drinks(records: DataFrame) -> DataFrame:
@@ -24,13 +21,11 @@ def held_drinks(records: DataFrame) -> DataFrame:
 
     Texts must be JSON strings or null and numbers whole JSON numbers, as published drinks have them.
     """
-    fields = F.try_variant_get(F.col("_json"), "$", "map<string,variant>")
-    exact = F.sort_array(F.map_keys(fields)) == F.array(*[F.lit(name) for name in sorted(S.DRINK_FIELDS)])
-    texts = [J.is_string_field(F.col("_json"), name) | F.is_variant_null(fields[name]) for name in S.TEXT_FIELDS]
-    return (with_parsed(records.select("msg_key", "msg_value")).where(F.col("is_object")).where(exact).where(texts[0] & texts[1])
-            .select("msg_key", *[J.string_field(F.col("_json"), name).alias(name) for name in S.TEXT_FIELDS],
-                    *[_whole_number(name).alias(name) for name in _NUMBERS])
-            .dropna(subset=_NUMBERS).distinct())
+    drinks = with_parsed(records.select("msg_key", "msg_value")).where(F.schema_of_variant("_json").rlike(f"^{_DRINK_TYPE}$"))
+    read = evaluate_once(drinks.select("msg_key", "_json"), {
+        name: F.try_variant_get("_json", f"$.{name}", "string" if name in S.TEXT_FIELDS else "double") for name in S.DRINK_FIELDS})
+    whole = [F.when(F.col(name) == F.floor(name), F.col(name).try_cast("int")).alias(name) for name in _NUMBERS]
+    return read.select("msg_key", *S.TEXT_FIELDS, *whole).dropna(subset=_NUMBERS).distinct().select("msg_key", *S.DRINK_FIELDS)
 
 
 def unpublished_drinks(table: DataFrame, records: DataFrame) -> DataFrame:
