@@ -1,29 +1,32 @@
-"""Passages that occur in several documents, found by the hashes of word runs at sampled suffixes.
+"""Passages that occur in several documents, found with a sparse suffix array.
 
 Of the suffixes of all texts, only those that begin at a minimiser are kept: the position
 with the least hash of ``SEED`` words in some window of ``WINDOW`` positions.  The choice
 depends on content alone, so every copy of a passage keeps the same suffixes, one at least in
 its first ``WINDOW`` positions.
 
-1. Suffixes are grouped by the hash of the words that a passage is sure to have after that
-   point; those without an equal one in another document end here.
-2. The others are extended left and right: every run of ``least_words`` words around such a
-   position is compared over the corpus.
+1. The kept suffixes are sorted over all partitions and each is compared with its neighbours.
+   A suffix is ordered by the hash of its first words, as many as a passage is sure to have
+   after that point: all that matters is that equal beginnings stand together.
+2. Suffixes with an equal neighbour in another document are extended left and right: the runs
+   of ``least_words`` words around them are sorted and compared in the same way.
 3. Runs that another document has too are joined into passages.
 
-Runs are counted by hash and never paired, so a passage in a million documents costs a
-million rows.
+Documents and positions are the last sort keys, so equal suffixes spread over as many tasks as
+they fill, and a passage in a million documents costs a million rows, not pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brewstream.llm.storage import stored
+from brewstream.llm.storage import discard, stored
 from brewstream.llm.word_hashes import WordBlock, word_blocks
 
 SEED, WINDOW = 8, 30
@@ -49,10 +52,53 @@ def _runs(block: WordBlock, size: int, at: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes[bounds[row] + at - block.row_starts[row]], fits
 
 
-def _in_several(rows: DataFrame) -> DataFrame:
-    """Rows ``(run, doc, ...)`` whose run another document has too, with the least such document as ``first_doc``."""
-    shared = rows.groupBy("run").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last")).where("first_doc < last")
-    return rows.join(shared.drop("last"), "run")
+def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows ``(run, doc, ...)`` whose run has several documents, with the least as ``first_doc``.
+
+    A partition sees only its part of its first and last run.  It passes on all rows of these, and
+    their least and greatest document in rows with nulls in the columns after ``doc``.  What is
+    held back between batches is a run of one document so far.
+    """
+    edge = going_on = held = None  # the first run, the last one with its first document, and its rows
+
+    def marks(rows: pa.RecordBatch, run: int, docs: tuple[int, int]) -> pa.RecordBatch:
+        empty = [pa.nulls(2, f.type) for f in list(rows.schema)[2:]]
+        return pa.record_batch([pa.array([run] * 2), pa.array(docs), *empty, pa.array(docs)], names=[*rows.schema.names, "first_doc"])
+
+    for batch in batches:
+        rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+        if not rows.num_rows:
+            continue
+        run, doc = rows.column(0).to_numpy(), rows.column(1).to_numpy()
+        starts = np.concatenate(([0], np.flatnonzero(run[1:] != run[:-1]) + 1))
+        ends = np.append(starts[1:], len(run))
+        first, last = doc[starts], doc[ends - 1]
+        if going_on and going_on[0] == run[0]:
+            first[0] = going_on[1]
+        edge = run[0] if edge is None else edge
+        if run[0] == edge:
+            yield marks(rows, run[0], (first[0], last[0]))
+        whole = len(run) if first[-1] < last[-1] else starts[-1]
+        found = np.flatnonzero(np.repeat((first < last) | (run[starts] == edge), ends - starts)[:whole])
+        yield pa.record_batch([*rows.take(pa.array(found)).columns, pa.array(np.repeat(first, ends - starts)[found])],
+                              names=[*rows.schema.names, "first_doc"])
+        held, going_on = (rows.slice(whole) if whole < len(run) else None), (run[-1], first[-1])
+        end = marks(rows, run[-1], (first[-1], last[-1]))
+    if edge is not None:
+        yield end
+        if held is not None:
+            yield pa.record_batch([*held.columns, held.column(1)], names=[*held.schema.names, "first_doc"])
+
+
+def _in_several(rows: DataFrame, name: str) -> DataFrame:
+    """Rows ``(run, doc, position, ...)`` whose run another document has too, with the least such document as ``first_doc``."""
+    position = rows.columns[2]
+    by_run = ["run", "doc", position]
+    compared = stored(rows.repartitionByRange(*by_run).sortWithinPartitions(*by_run).mapInArrow(
+        _neighbours, ", ".join(f"{c} {t}" for c, t in [*rows.dtypes, ("first_doc", "long")])), name)
+    cut = compared.where(F.col(position).isNull()).groupBy("run").agg(F.min("doc").alias("least"), F.max("doc").alias("greatest"))
+    return (compared.where(F.col(position).isNotNull()).join(F.broadcast(cut), "run", "left")  # two runs a partition
+            .where("least is null or least < greatest").withColumn("first_doc", F.coalesce("least", "first_doc")).drop("least", "greatest"))
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -106,11 +152,14 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                     pa.array((characters[last] - base).astype(np.int32))], names=["run", "doc", "start", "end"])
 
     kept = stored(texts.mapInArrow(suffixes, "run long, doc long, word int"), "suffixes")
-    seeds = _in_several(kept).groupBy("doc").agg(F.collect_set("word").alias("words"))
+    seeds = _in_several(kept, "equal-suffixes").groupBy("doc").agg(F.collect_set("word").alias("words"))
+    discard(kept)
     runs = stored(texts.join(seeds, "doc").mapInArrow(extended, "run long, doc long, start int, end int"), "runs")
+    shared = _in_several(runs, "equal-runs")
+    discard(runs)
     by_start = Window.partitionBy("doc").orderBy("start", "end")
     apart = F.coalesce(F.col("start") > F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    return (_in_several(runs).withColumn("opens", apart.cast("int"))
+    return (shared.withColumn("opens", apart.cast("int"))
             .withColumn("passage", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc").alias("first_doc"))
             .select(F.col("doc").alias(id_column), "start", "end", "first_doc"))
