@@ -1,9 +1,9 @@
 """Training examples from conversations: one for each assistant turn.
 
 The example of an assistant turn is the conversation up to and including it, and only that
-reply is trainable.  The examples of a conversation are prefixes of one formatted text, so
-each row stores what its example adds to the one before: the output grows with the input
-even where a conversation has very many turns.  ``whole_examples`` joins the pieces.
+reply is trainable.  So every example holds all turns before its reply again, and the output of a
+conversation grows with the square of its length.  Examples are written one after another, so a
+task holds a few of them at a time.
 
 A turn is written ``<|im_start|>role<|im_sep|>text<|im_end|>``.  In roles and texts a backslash
 is doubled and control strings, this template's and those of other common ones, get a
@@ -18,7 +18,6 @@ from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from brewstream.llm.arrow_rows import read_rows, write_rows
 
@@ -26,7 +25,7 @@ START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 _CONTROL = re.compile(r"\\|<\||</?s>|\[/?INST\]|<</?SYS>>")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(MIDDLE)}(.*?){re.escape(END)}", re.DOTALL)
-_EXAMPLES = "conv_id long, example int, offset long, text string, loss_start long, loss_end long"
+_EXAMPLES = "conv_id long, example int, text string, loss_start long, loss_end long"
 _DIGESTS = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
             "formatted_chars long, n_examples long")
 
@@ -40,32 +39,33 @@ def unescaped(text: str) -> str:
 
 
 def _examples(turns: Iterable[tuple]) -> Iterator[tuple]:
-    """Pieces of examples from turns that are sorted by conversation."""
-    now, example, offset, parts, length = object(), 0, 0, [], 0
-    for conversation, role, text in turns:
+    """Whole examples from turns that are sorted by conversation."""
+    now, example, text, open_turns = None, 0, "", False
+    for conversation, role, said in turns:
         if conversation != now:
-            if parts:
-                yield now, example, offset, "".join(parts), None, None
-            now, example, offset, parts, length = conversation, 0, 0, [], 0
-        head, body = START + escaped(role) + MIDDLE, escaped(text)
-        parts.append(head + body + END)
-        if role == "assistant":
-            begin = offset + length + len(head)
-            piece = "".join(parts)
-            yield now, example, offset, piece, begin, begin + len(body)
-            example, offset, parts, length = example + 1, offset + len(piece), [], 0
-        else:
-            length += len(parts[-1])
-    if parts:
-        yield now, example, offset, "".join(parts), None, None
+            if open_turns:
+                yield now, example, text, None, None
+            now, example, text = conversation, 0, ""
+        text += START + escaped(role) + MIDDLE
+        begin = len(text)
+        text += escaped(said)
+        end = len(text)
+        text += END
+        open_turns = role != "assistant"
+        if not open_turns:
+            yield now, example, text, begin, end
+            example += 1
+    if open_turns:
+        yield now, example, text, None, None
 
 
 def chat_examples(conversations: DataFrame) -> DataFrame:
     """Examples from rows with ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    ``text`` is what example number ``example`` adds after ``offset`` characters; the reply to
-    learn lies from ``loss_start`` to ``loss_end`` of the whole example, in characters.  Turns
-    after the last reply make a last row without a loss span, so the output holds every turn.
+    ``text`` is the conversation up to and including a reply, which lies from ``loss_start`` to
+    ``loss_end``, in characters.  Where turns follow the last reply, a last row without a loss span
+    holds the whole conversation, so the output has every turn.  A conversation's examples come
+    together, numbered by ``example`` from 0.
     Null roles and texts count as empty; rows with equal ``turn`` are ordered by role, then
     text, and repeated rows are turns of their own.  An empty table gives no examples.
     """
@@ -77,32 +77,25 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
             .mapInArrow(lambda batches: write_rows(_examples(read_rows(batches)), _EXAMPLES), _EXAMPLES))
 
 
-def whole_examples(examples: DataFrame) -> DataFrame:
-    """Each example with its full context as one text: this output is as large as all prefixes together."""
-    before = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, 0)
-    return (examples.withColumn("text", F.concat_ws("", F.collect_list("text").over(before)))
-            .where("loss_start is not null").drop("offset"))
-
-
-def _digests(pieces: Iterable[tuple]) -> Iterator[tuple]:
+def _digests(examples: Iterable[tuple]) -> Iterator[tuple]:
     now, state = object(), None
 
     def closed():
         return (now, state["turns"], state["all"].hexdigest(), state["loss_chars"], state["loss"].hexdigest(),
                 state["chars"], state["examples"])
 
-    for conversation, offset, text, begin, end in pieces:
+    for conversation, text, begin, end in examples:
         if conversation != now:
             if state:
                 yield closed()
             now = conversation
             state = {"turns": 0, "all": hashlib.sha256(), "loss": hashlib.sha256(), "loss_chars": 0, "chars": 0, "examples": 0}
-        for turn in _TURN.finditer(text):
+        for turn in _TURN.finditer(text, state["chars"]):  # those before are the context, read with the example before
             state["turns"] += 1
             state["all"].update(f"{unescaped(turn[1])}\n{unescaped(turn[2])}\n".encode())
-        state["chars"] += len(text)
+        state["chars"] = len(text)
         if begin is not None:
-            reply = unescaped(text[begin - offset:end - offset])
+            reply = unescaped(text[begin:end])
             state["loss"].update(reply.encode())
             state["loss_chars"] += len(reply)
             state["examples"] += 1
@@ -113,10 +106,11 @@ def _digests(pieces: Iterable[tuple]) -> Iterator[tuple]:
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """What the examples say when read back, a row for each conversation.
 
+    They come in the order in which ``chat_examples`` returns them, so they are read as they are
+    made; examples read from files have to be partitioned by ``conv_id`` and sorted by ``example`` first.
     ``turns_sha256`` covers role, line feed, text and line feed of every turn, ``loss_sha256``
     the replies under the loss spans, all without escapes; ``formatted_chars`` is the length
     of the formatted conversation.
     """
-    return (examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")
-            .select("conv_id", "offset", "text", "loss_start", "loss_end")
+    return (examples.select("conv_id", "text", "loss_start", "loss_end")
             .mapInArrow(lambda batches: write_rows(_digests(read_rows(batches)), _DIGESTS), _DIGESTS))

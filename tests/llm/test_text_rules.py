@@ -60,7 +60,7 @@ def _conversations(spark, rows):
 
 
 def test_examples_hold_all_turns_before_each_reply(spark):
-    whole = chat_format.whole_examples(chat_format.chat_examples(_conversations(spark, TURNS))).orderBy("conv_id", "example").collect()
+    whole = chat_format.chat_examples(_conversations(spark, TURNS)).where("loss_start is not null").orderBy("conv_id", "example").collect()
     assert [(r.conv_id, chat_format.unescaped(r.text[r.loss_start:r.loss_end])) for r in whole] == [
         (c, t or "") for c, _, role, t in TURNS if role == "assistant"]
     assert "Be brief." in whole[1].text and "Hello" in whole[1].text
