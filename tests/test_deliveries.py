@@ -12,7 +12,7 @@ from brewstream.operators.numbering import with_maximum_before
 from brewstream.plans import delivery_reports
 from brewstream.sources.tables import stream_topic_dump
 from brewstream.streaming import enrichment_job
-from brewstream.streaming.sinks import compact_changelog, drain_new_records, run_to_completion
+from brewstream.streaming.sinks import compact_changelog, drain_new_records, files_per_batch, run_to_completion
 from tests import brute_force as B
 
 FEED = StructType([*S.ENVELOPE_SCHEMA.fields, StructField("arrival_no", LongType()), StructField("batch_id", LongType())])
@@ -121,3 +121,12 @@ def test_a_stream_emits_each_product_once_an_interval(spark, tmp_path):
     run()
     got = spark.read.parquet(out).where(F.col("interval_start") < "2026-03-01 12:00").orderBy("interval_start").collect()
     assert [(r.interval_start.second, r.drink_offset, r.nutrition_offset) for r in got] == [(0, 2, 2), (30, 4, 2)]
+
+
+def test_replays_take_few_batches_however_many_files(spark, tmp_path):
+    path = str(tmp_path / "files")
+    spark.range(40).repartition(40).write.parquet(path)
+    files = len(spark.read.parquet(path).inputFiles())
+    at_once = files_per_batch(spark, path, "id long", 8)
+    assert files > 8 and files / 8 <= at_once < files / 8 + 1
+    assert files_per_batch(spark, path, "id long", 1000) == 1
