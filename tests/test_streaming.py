@@ -8,7 +8,7 @@ from brewstream import schemas as S
 from brewstream.plans import enrichment, routing_reports, stream_jobs
 from brewstream.sources.tables import stream_topic_dump
 from brewstream.streaming import routing_job
-from brewstream.streaming.sinks import run_to_completion
+from brewstream.streaming.sinks import run_to_completion, start_file_sink
 
 
 def test_routing_stream_equals_batch(spark, small_dir):
@@ -65,3 +65,16 @@ def test_a_run_without_rejects_reports_none(spark, tmp_path):
     run_to_completion(*routing_job.start(stream_topic_dump(spark, source), out))
     assert routing_job.rejected(spark, out).count() == 0
     assert routing_job.routed_records(spark, out).count() == 0
+
+
+def test_queries_start_with_few_state_partitions(spark, small_dir, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    before, wanted = spark.conf.get(setting), 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, str(wanted + 50))
+    try:
+        records = stream_topic_dump(spark, f"{small_dir}/menu_topic.parquet").dropDuplicates(["topic_part", "msg_offset"])
+        run_to_completion(start_file_sink(records, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        assert spark.conf.get(setting) == str(wanted + 50)
+    finally:
+        spark.conf.set(setting, before)
+    assert len([p for p in (tmp_path / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]) == wanted
