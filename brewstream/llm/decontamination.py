@@ -94,7 +94,7 @@ def latent_space(spark, words: list[np.ndarray], weights: np.ndarray, rank: int,
     """Hashed words of the passages and their right singular vectors, from a randomised range search.
 
     Each round sends the current basis to the passages' partitions and sums what they return,
-    one matrix of words by rank from each of 16 partitions at most.
+    a row of the matrix for each word that a partition's passages have.
     """
     words = [_features(w) for w in words]
     vocabulary = np.unique(np.concatenate(words))
@@ -106,16 +106,22 @@ def latent_space(spark, words: list[np.ndarray], weights: np.ndarray, rank: int,
 
         def multiply(batches):
             vocabulary, weight, basis = shared.value
-            total = np.zeros_like(basis)
+            total, present = np.zeros_like(basis), np.zeros(len(basis), dtype=bool)
             for batch in batches:
                 for row in batch.column(0).to_pylist():
                     at, times = np.unique(np.searchsorted(vocabulary, row), return_counts=True)
                     values = times * weight[at]
                     values = values / max(np.linalg.norm(values), 1e-9)
                     total[at] += np.outer(values, values @ basis[at])
-            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["part"])
-
-        return sum(np.frombuffer(r[0]).reshape(basis.shape) for r in rows.mapInArrow(multiply, "part binary").collect())
+                    present[at] = True
+            found = np.flatnonzero(present)
+            yield pa.record_batch([pa.array([found.tobytes()], pa.binary()), pa.array([total[found].tobytes()], pa.binary())], names=["words", "part"])
+
+        product = np.zeros_like(basis)
+        for found, part in rows.mapInArrow(multiply, "words binary, part binary").collect():
+            product[np.frombuffer(found, dtype=np.int64)] += np.frombuffer(part).reshape(-1, basis.shape[1])
+        shared.destroy()
+        return product
 
     basis = np.random.default_rng(0).standard_normal((len(vocabulary), min(rank + 8, len(vocabulary))))
     for _ in range(rounds):

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brewstream.llm.decontamination import common_subsequence, contaminated, index_benchmark
+from brewstream.llm.decontamination import common_subsequence, contaminated, index_benchmark, latent_space
 from brewstream.llm.language_id import fit_languages, language_of
 from brewstream.llm.quality_classifier import fit_quality, quality_of
 from brewstream.llm.toxicity import fit_toxicity, toxicity_of
@@ -113,3 +114,19 @@ def test_short_item_found_in_each_of_many_documents(spark, every):
     documents = table(spark, [(i, f"{fresh(40)} {item if i % every == 0 else ''} {fresh(40)}") for i in range(600)])
     got = contaminated(documents, index_benchmark(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))).collect()
     assert {r.doc_id for r in got} == set(range(0, 600, every))
+
+
+def test_partitions_return_only_the_words_of_their_passages(spark, monkeypatch):
+    passages = [np.arange(40 * i, 40 * i + 40, dtype=np.uint64) << np.uint64(46) for i in range(32)]  # no word in common
+    frame, returned = type(spark.range(1)), []
+
+    def collect(df, original=frame.collect):
+        rows = original(df)
+        returned.append(sum(len(value) for row in rows for value in row))
+        return rows
+
+    monkeypatch.setattr(frame, "collect", collect)
+    vocabulary, vectors = latent_space(spark, passages, np.ones(1 << 18, dtype=np.float32), rank=32)
+    assert len(vocabulary) == 32 * 40 and np.allclose(vectors.T @ vectors, np.eye(32), atol=1e-5)
+    matrix = 8 * len(vocabulary) * 40
+    assert matrix < max(returned) < 1.1 * matrix
